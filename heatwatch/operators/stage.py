@@ -55,7 +55,11 @@ def flatten_payload(joined: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
 
 
 def stage_readings(accepted: DataFrame, locations: DataFrame) -> DataFrame:
-    """Accepted responses joined to their place and flattened, one row per response."""
+    """Accepted responses joined to their place and flattened, one row per response.
+
+    Copies are removed once, after flattening, so the shuffle carries typed
+    columns rather than the response text.
+    """
     staged = flatten_payload(attach_location(accepted, locations))
     return staged.dropDuplicates(RESPONSE_KEY).select(*STAGED_COLUMNS)
 

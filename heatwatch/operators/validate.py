@@ -73,8 +73,13 @@ def reject_message() -> Column:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add ``payload``, ``reason``, ``outcome`` and ``message`` to every landed row."""
-    parsed = responses.withColumn(PAYLOAD_COL, parse_payload("body"))
+    """Add ``payload``, ``reason``, ``outcome`` and ``message`` to every landed row.
+
+    The payload comes out of a one-element generator: filters on the
+    verdict may not be pushed below a generator, so the body is parsed once
+    per row instead of once per field a pushed-down filter would inline.
+    """
+    parsed = responses.select("*", F.explode(F.array(parse_payload("body"))).alias(PAYLOAD_COL))
     with_reason = parsed.withColumn("reason", reject_reason())
     return with_reason.select(
         "*",
@@ -92,10 +97,14 @@ def validate(responses: DataFrame) -> DataFrame:
     return verdicts.dropDuplicates(RESPONSE_KEY)
 
 
+def accepted_rows(responses: DataFrame) -> DataFrame:
+    """Accepted landed rows with the parsed payload kept; copies not yet removed."""
+    return classify(responses).filter(F.col("outcome") == ACCEPTED)
+
+
 def accepted(responses: DataFrame) -> DataFrame:
     """Accepted responses, one per (run_id, location_id), with the parsed payload kept."""
-    rows = classify(responses).filter(F.col("outcome") == ACCEPTED)
-    return rows.dropDuplicates(RESPONSE_KEY)
+    return accepted_rows(responses).dropDuplicates(RESPONSE_KEY)
 
 
 def accepted_responses(responses: DataFrame) -> DataFrame:

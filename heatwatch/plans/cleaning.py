@@ -39,18 +39,25 @@ _FULL_LEVEL_SQL = (f"CASE WHEN {_nn('temperature')} IS NULL THEN NULL "
                    "WHEN temperature >= 30 THEN 'Hot 🟡' WHEN temperature >= 25 THEN 'Warm 🟢' "
                    "ELSE 'Cool 🔵' END")
 
-FULL_CLEAN_SQL = f"""
-SELECT obs_seq, run_id, trim(city, {WS_SQL}) AS city, trim(province, {WS_SQL}) AS province,
+def full_clean_sql(keys: str = "obs_seq, run_id", source: str = "readings",
+                   timestamp_is_text: bool = True) -> str:
+    """DuckDB statement of the full cleaning profile over ``source``."""
+    ts = _TS_SQL if timestamp_is_text else '"timestamp"'
+    return f"""
+SELECT {keys}, trim(city, {WS_SQL}) AS city, trim(province, {WS_SQL}) AS province,
   country, latitude, longitude, {_exact('temperature')} AS temperature,
   {_exact('feels_like')} AS feels_like, {_exact('temp_min')} AS temp_min,
   {_exact('temp_max')} AS temp_max, {_whole('humidity')} AS humidity,
   {_whole('pressure')} AS pressure, trim(lower(weather), {WS_SQL}) AS weather, weather_main,
   {_exact('wind_speed')} AS wind_speed, {_whole('wind_deg')} AS wind_deg,
   {_whole('cloudiness')} AS cloudiness, {_whole('visibility')} AS visibility,
-  {_FULL_LEVEL_SQL} AS heat_level, {_TS_SQL} AS "timestamp"
-FROM readings
+  {_FULL_LEVEL_SQL} AS heat_level, {ts} AS "timestamp"
+FROM {source}
 """
 
+
+FULL_CLEAN_SQL = full_clean_sql()
+
 COMPACT_CLEAN_SQL = f"""
 SELECT obs_seq, run_id, trim(city, ' ') AS city, trim(province, ' ') AS province, country, latitude,
   longitude, round({_nn('temperature')}, 1) AS temperature, {_whole('humidity')} AS humidity,

@@ -65,8 +65,9 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     responses = read_table(spark, data_dir, "responses")
     locations = read_table(spark, data_dir, "locations")
 
-    val.rejected(responses).write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/quarantine")
-    write_json_batch(stage_readings(val.accepted(responses), locations), f"{root}/staging",
+    (val.rejected(responses).hint("rebalance", "run_id").write.mode("overwrite")
+     .partitionBy("run_id").parquet(f"{root}/quarantine"))
+    write_json_batch(stage_readings(val.accepted_rows(responses), locations), f"{root}/staging",
                      partition_by=["run_id"])
     staged = read_json_batch(spark, f"{root}/staging")
 
@@ -84,7 +85,7 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def replay_run_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and snapshot state right after each run's load, runs in ascending order."""
     responses = read_table(spark, data_dir, "responses")
-    staged = stage_readings(val.accepted(responses), read_table(spark, data_dir, "locations"))
+    staged = stage_readings(val.accepted_rows(responses), read_table(spark, data_dir, "locations"))
     return load_ops.replay_state(responses.select("run_id"), staged)
 
 

@@ -36,10 +36,15 @@ def build_session(app_name: str = "heatwatch", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job-owned tables."""
+    """The cluster's shared folder for checkpoints and job-owned tables.
+
+    Read from ``spark.checkpoint.dir``, or from the folder given to
+    ``SparkContext.setCheckpointDir``.
+    """
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        current = spark.sparkContext.getCheckpointDir()
+        path = current.rsplit("/", 1)[0] if current else None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

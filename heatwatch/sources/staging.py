@@ -30,6 +30,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def write_json_batch(df: DataFrame, path: str, partition_by: list[str] | None = None,
                      mode: str = "overwrite") -> None:
     """Write (by default replace) a staging folder as JSON Lines."""
+    if partition_by:
+        # Few files per folder; AQE splits an oversized (skewed) partition.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).options(**JSON_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -18,7 +18,6 @@ def spark():
     conf = session.sparkContext.getConf()
     if not conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
