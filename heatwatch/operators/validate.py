@@ -78,7 +78,11 @@ def classify(responses: DataFrame) -> DataFrame:
     The payload comes out of a one-element generator: filters on the
     verdict may not be pushed below a generator, so the body is parsed once
     per row instead of once per field a pushed-down filter would inline.
+    An already classified frame is returned unchanged, so one persisted
+    classification can feed quarantine, staging and counts.
     """
+    if "outcome" in responses.columns and PAYLOAD_COL in responses.columns:
+        return responses
     parsed = responses.select("*", F.explode(F.array(parse_payload("body"))).alias(PAYLOAD_COL))
     with_reason = parsed.withColumn("reason", reject_reason())
     return with_reason.select(

@@ -62,11 +62,12 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     or a failed write raises.
     """
     root = (out_dir or job_dir(spark, "hourly-etl")).rstrip("/")
-    responses = read_table(spark, data_dir, "responses")
     locations = read_table(spark, data_dir, "locations")
+    # Parsed once, shared by quarantine, staging and the run report.
+    responses = val.classify(read_table(spark, data_dir, "responses")).persist()
 
-    (val.rejected(responses).hint("rebalance", "run_id").write.mode("overwrite")
-     .partitionBy("run_id").parquet(f"{root}/quarantine"))
+    (val.rejected(responses).repartitionByRange("run_id", "location_id")
+     .sortWithinPartitions("run_id", "location_id").write.mode("overwrite").parquet(f"{root}/quarantine"))
     write_json_batch(stage_readings(val.accepted_rows(responses), locations), f"{root}/staging",
                      partition_by=["run_id"])
     staged = read_json_batch(spark, f"{root}/staging")
@@ -77,8 +78,9 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                      tie="location_id")
     append_history(spark, rows, history_path)
     overwrite_snapshot(spark, load_ops.newest_run_rows(clean_compact(staged)), f"{root}/snapshot")
-    load_ops.stage_row_counts(val.classify(responses), locations).write.mode("overwrite").parquet(
+    load_ops.stage_row_counts(responses, locations).write.mode("overwrite").parquet(
         f"{root}/run_report")
+    responses.unpersist()
     return read_target(spark, history_path, HISTORY)
 
 
