@@ -149,3 +149,16 @@ def node_counts(latest: DataFrame, locations: DataFrame) -> DataFrame:
         F.count_distinct("province").alias("selected"),
         F.count("province").alias("active"),
     ).select("total", "selected", "active", expected_nodes(locations).alias("expected"))
+
+
+def stale_locations(latest: DataFrame, max_age_hours: float = 3.0) -> DataFrame:
+    """Latest rows older than ``max_age_hours`` before the newest reading of all.
+
+    The dashboard counts every province with a latest row as active, however
+    old; this lists the ones whose newest reading lags the last sync. A row
+    without a timestamp is stale with an unknown age.
+    """
+    newest = latest.agg(F.max("timestamp")).scalar()
+    age = (F.timestamp_diff("SECOND", F.col("timestamp"), newest) / F.lit(3600.0))
+    return (latest.select("province", "timestamp", newest.alias("last_sync"), age.alias("age_hours"))
+            .filter(F.col("timestamp").isNull() | (F.col("age_hours") > F.lit(float(max_age_hours)))))

@@ -109,3 +109,23 @@ def approx_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
              F.count(F.lit(1)).alias("n"),
              F.percentile_approx("temperature", [0.5, 0.9], accuracy).alias("q")))
     return q.select("province", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def daily_trend(history: DataFrame) -> DataFrame:
+    """Per province and local day: the day's highest temperature and its change
+    against the province's previous day with a temperature.
+
+    The previous day comes from a sliced running maximum of (day, max_temp)
+    over earlier days, so no province's days are gathered in one task.
+    """
+    t = nan_to_null("temperature")
+    daily = (history.filter(F.col("province").isNotNull() & F.col("timestamp").isNotNull())
+             .select("province", F.to_date("timestamp").alias("day"), t.alias("temperature"))
+             .filter(F.col("temperature").isNotNull())
+             .groupBy("province", "day").agg(F.max("temperature").alias("max_temp")))
+    scanned = running_aggregates(
+        daily, [F.col("day").asc()], partition_by=["province"],
+        maxes={"prev": F.struct(F.col("day").alias("d"), F.col("max_temp").alias("t"))}, exclusive=True)
+    return scanned.select(
+        "province", "day", "max_temp", F.col("prev.d").alias("prev_day"),
+        F.col("prev.t").alias("prev_max_temp"), (F.col("max_temp") - F.col("prev.t")).alias("change"))

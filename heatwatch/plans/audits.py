@@ -158,3 +158,22 @@ SELECT DISTINCT run_id, location_id,
 FROM responses
 WHERE floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000) > 3600
 """
+
+
+def province_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily highest temperature per province and its change since the previous reported day."""
+    return hist.daily_trend(read_table(spark, data_dir, "history"))
+
+
+PROVINCE_DAILY_TREND_SQL = """
+WITH d AS (
+  SELECT province, CAST("timestamp" AS DATE) AS day, max(temperature) AS max_temp
+  FROM history
+  WHERE province IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL
+    AND NOT isnan(temperature)
+  GROUP BY 1, 2)
+SELECT province, day, max_temp,
+       lag(day) OVER w AS prev_day, lag(max_temp) OVER w AS prev_max_temp,
+       max_temp - lag(max_temp) OVER w AS change
+FROM d WINDOW w AS (PARTITION BY province ORDER BY day)
+"""

@@ -350,3 +350,17 @@ SELECT (SELECT count(*) FROM latest) AS total, (SELECT count(*) FROM latest) AS
        {_EXTREMES_SQL},
        (SELECT count(*) FROM latest WHERE temperature >= 38) AS alerts
 """
+
+
+def stale_provinces(spark: SparkSession, data_dir: str, max_age_hours: float = 3.0) -> DataFrame:
+    """Provinces whose newest reading lags the last sync by more than ``max_age_hours``."""
+    return ops.stale_locations(_latest(spark, data_dir), max_age_hours)
+
+
+STALE_PROVINCES_SQL = f"""
+WITH {LATEST_CTE}, s AS (SELECT max("timestamp") AS last_sync FROM latest)
+SELECT province, "timestamp", last_sync,
+       date_diff('second', "timestamp", last_sync) / 3600.0 AS age_hours
+FROM latest, s
+WHERE "timestamp" IS NULL OR date_diff('second', "timestamp", last_sync) / 3600.0 > 3.0
+"""
