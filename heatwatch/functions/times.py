@@ -32,7 +32,8 @@ def shift_hours(c, hours: int = 7) -> Column:
 
 def ntz_epoch_micros(c) -> Column:
     """Microseconds since the epoch of a zone-less UTC time, without the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ), col_of(c))
+    epoch = F.lit(_EPOCH_NTZ.isoformat()).cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col_of(c))
 
 
 def format_last_sync(c) -> Column:

@@ -16,10 +16,10 @@ def missed_hours(spark: SparkSession, runs: DataFrame) -> DataFrame:
     bounds = runs.agg(F.min("scheduled_for").alias("lo"), F.max("scheduled_for").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "slot timestamp_ntz")
-    lo, hi = bounds["lo"], bounds["hi"]
-    n_hours = int((hi - lo).total_seconds() // 3600)
+    n_hours = int((bounds["hi"] - bounds["lo"]).total_seconds() // 3600)
+    first_slot = runs.agg(F.min("scheduled_for")).scalar()
     slots = spark.range(0, n_hours + 1).select(
-        (F.lit(lo) + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("slot"))
+        F.timestamp_add("HOUR", F.col("id"), first_slot).alias("slot"))
     served = runs.select(F.col("scheduled_for").alias("slot"))
     return slots.join(served, "slot", "left_anti")
 

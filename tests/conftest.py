@@ -1,4 +1,9 @@
 import os
+import time
+
+# Collected timestamps are rendered in the process zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 import tempfile
 
 import pytest
