@@ -47,7 +47,7 @@ def live_latest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = (out_dir or job_dir(spark, "live-latest")).rstrip("/")
     result = live.live_latest(_history_stream(spark, data_dir))
     live.run_complete(result, live.publish_table(f"{root}/latest"), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/latest").select(*live.LIVE_COLUMNS)
+    return live.read_published(spark, f"{root}/latest", result.schema).select(*live.LIVE_COLUMNS)
 
 
 LIVE_LATEST_STREAM_SQL = f"""
@@ -62,7 +62,8 @@ def live_heat_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     root = (out_dir or job_dir(spark, "live-alerts")).rstrip("/")
     result = live.live_latest(_history_stream(spark, data_dir))
     live.run_complete(result, live.publish_alerts(f"{root}/alerts", threshold), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/alerts")
+    schema = result.select("province", "temperature", "timestamp").schema
+    return live.read_published(spark, f"{root}/alerts", schema)
 
 
 LIVE_HEAT_ALERTS_STREAM_SQL = EXTREME_HEAT_ALERTS_SQL
@@ -73,7 +74,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     root = (out_dir or job_dir(spark, "reject-counts")).rstrip("/")
     result = live.reject_counts(_responses_stream(spark, data_dir))
     live.run_complete(result, live.publish_table(f"{root}/counts"), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/counts")
+    return live.read_published(spark, f"{root}/counts", result.schema)
 
 
 STREAM_REJECT_COUNTS_SQL = f"""
@@ -87,7 +88,7 @@ def stream_ingest_coverage(spark: SparkSession, data_dir: str, out_dir: str | No
     root = (out_dir or job_dir(spark, "ingest-coverage")).rstrip("/")
     result = live.ingest_coverage(_responses_stream(spark, data_dir))
     live.run_complete(result, live.publish_table(f"{root}/coverage"), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/coverage")
+    return live.read_published(spark, f"{root}/coverage", result.schema)
 
 
 STREAM_INGEST_COVERAGE_SQL = INGEST_COVERAGE_SQL

@@ -20,7 +20,7 @@ class MissingInputError(FileNotFoundError):
     """A staged input that a step needs is absent."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,7 +46,7 @@ def read_json_batch(spark: SparkSession, path: str, schema: StructType = STAGED,
     A missing folder raises ``MissingInputError`` unless ``missing_ok``, in
     which case ``None`` is returned and the caller skips its load.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if missing_ok:
             return None
         raise MissingInputError(f"staged input not found: {path}")

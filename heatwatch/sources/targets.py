@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from heatwatch.schemas import HISTORY, HISTORY_COLUMNS, SNAPSHOT, SNAPSHOT_COLUMNS
-from heatwatch.sources.staging import _exists
+from heatwatch.sources.staging import path_exists
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` if none exists."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
@@ -25,7 +25,7 @@ def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def largest_id(spark: SparkSession, path: str) -> int:
     """Largest id stored in a history target (0 when empty or absent)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return 0
     row = spark.read.parquet(path).agg(F.max("id").alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0

@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, functions as F
 from heatwatch.operators import validate as val
 from heatwatch.operators.clean import clean_compact, clean_full
 from heatwatch.operators.stage import stage_readings
-from heatwatch.schemas import FULL_COLUMNS
-from heatwatch.sources.staging import JSON_OPTIONS, _exists
+from pyspark.sql import types as T
+
+from heatwatch.schemas import FULL_COLUMNS, HISTORY
+from heatwatch.sources.staging import JSON_OPTIONS, path_exists
 from heatwatch.sources.targets import overwrite_snapshot
 from heatwatch.streaming.sources import run_available
 
@@ -71,7 +73,7 @@ class EtlBatch:
 
     def _not_loaded_before(self, staged: DataFrame, batch_id: int) -> DataFrame:
         spark = staged.sparkSession
-        if not _exists(spark, self.targets.history):
+        if not path_exists(spark, self.targets.history):
             return staged
         touched = [r["run_id"] for r in staged.select("run_id").distinct().collect()]
         if not touched:
@@ -86,7 +88,7 @@ class EtlBatch:
         newest = new_rows.agg(F.max("run_id").alias("r")).first()["r"]
         if newest is None:
             return
-        if _exists(spark, self.targets.snapshot_run):
+        if path_exists(spark, self.targets.snapshot_run):
             current = spark.read.parquet(self.targets.snapshot_run).agg(F.max("run_id").alias("r")).first()["r"]
             if current is not None and current > newest:
                 return
@@ -131,5 +133,10 @@ def incremental_etl(responses_stream: DataFrame, locations: DataFrame, targets:
 
 
 def read_stream_history(spark, targets: EtlTargets) -> DataFrame:
-    """History loaded by the stream, keyed by (run_id, location_id)."""
+    """History loaded by the stream, keyed by (run_id, location_id); empty before any load."""
+    if not path_exists(spark, targets.history):
+        fields = {f.name: f.dataType for f in HISTORY.fields}
+        schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("location_id", T.LongType())]
+                              + [T.StructField(c, fields[c]) for c in FULL_COLUMNS])
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(targets.history).select(*KEY, *FULL_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from heatwatch.functions import EXTREME_HEAT_THRESHOLD
 from heatwatch.operators import validate as val
 from heatwatch.operators.stage import stage_readings
+from heatwatch.sources.staging import path_exists
 from heatwatch.streaming.sources import run_available
 
 LIVE_COLUMNS = ["province", "id", "timestamp", "temperature", "humidity", "heat_level",
@@ -45,6 +46,13 @@ def publish_alerts(path: str, threshold: float = EXTREME_HEAT_THRESHOLD):
     return write
 
 
+def read_published(spark, path: str, schema) -> DataFrame:
+    """A published table, or an empty one with ``schema`` before the first update."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_complete(result: DataFrame, handler, checkpoint: str, timeout: float | None = None):
     writer = result.writeStream.outputMode("complete").foreachBatch(handler)
     return run_available(writer, checkpoint, timeout)

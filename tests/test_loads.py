@@ -5,8 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from heatwatch.operators import validate as val
-from heatwatch.operators.clean import clean_compact, clean_full
+from heatwatch.operators.clean import clean_compact
 from heatwatch.operators.loads import newest_run_rows, with_history_ids
 from heatwatch.plans import cleaning, ingest, loads
 from heatwatch.plans.tables import read_table
@@ -65,12 +64,9 @@ def test_ids_follow_hottest_first_within_run(spark):
     for c in HISTORY_COLUMNS:
         if c not in df.columns and c not in ("id", "created_at"):
             df = df.withColumn(c, F.lit(None).cast("string"))
-    got = [r.obs_seq for r in with_history_ids(df, start_after=100).withColumn(
-        "obs_seq", F.col("id") - 100).orderBy("id").collect()]
     ids = {r.id: r.temperature for r in with_history_ids(df, start_after=100).collect()}
     assert sorted(ids) == [101, 102, 103, 104, 105]
     assert [ids[i] for i in sorted(ids)] == [35.0, 35.0, 30.0, None, 20.0]
-    assert got
 
 
 def test_derby_round_trip(spark):
