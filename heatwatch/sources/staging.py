@@ -7,6 +7,7 @@ schema. Times keep microseconds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,10 +22,14 @@ class MissingInputError(FileNotFoundError):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """Whether ``path`` exists, using only the public reader API (lists files, reads nothing)."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def write_json_batch(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -71,12 +71,12 @@ def test_ids_follow_hottest_first_within_run(spark):
 
 def test_derby_round_trip(spark):
     """Append and overwrite through JDBC with the embedded Derby driver, when it is available."""
+    import glob
+
+    import pyspark
     import pytest
-    jvm = spark.sparkContext._jvm
-    try:
-        jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
-    except Exception:
-        pytest.skip("embedded Derby driver not on the classpath")
+    if not glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "derby-*.jar")):
+        pytest.skip("embedded Derby driver not shipped with this Spark")
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/db;create=true"
     rows = clean_compact(spark.createDataFrame(
         [(1, 7, " A ", " A ", "X", 1.0, 2.0, 30.04, 70.9, " Rain ", "2025-03-01T00:00:00")],

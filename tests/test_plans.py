@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import contextlib
+import io
 import os
 
 from heatwatch.operators import validate as val
@@ -10,7 +12,10 @@ from heatwatch.plans.tables import read_table
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_latest_view_limits_rows_before_the_shuffle(spark, data_root):
