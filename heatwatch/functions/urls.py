@@ -11,12 +11,16 @@ QUERY_SUFFIX = "&units=metric&lang=en"
 
 
 def plain_decimal(c) -> Column:
-    """Shortest decimal text of a double, written without an exponent."""
+    """Shortest plain decimal text that reads back to the same double.
+
+    16.5 stays ``16.5``, 17.0 becomes ``17``, and an exponent form such as
+    1.0E-5 is expanded to ``0.00001``.
+    """
     x = col_of(c)
     text = x.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,30)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E"), expanded).otherwise(text)
+    expanded = F.regexp_replace(x.cast("decimal(38,30)").cast("string"), "0+$", "")
+    plain = F.when(text.contains("E"), expanded).otherwise(text)
+    return F.regexp_replace(plain, r"\.0*$", "")
 
 
 def request_url(lat, lon, base: str = DEFAULT_BASE_URL) -> Column:

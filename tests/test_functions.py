@@ -1,7 +1,5 @@
 """Scalar expressions against hand-worked cases and Python's own definitions."""
 
-import math
-
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -150,7 +148,9 @@ def test_labels(spark):
 
 
 def test_request_url_has_no_exponent(spark):
-    got = _eval(spark, [16.5, 0.00001, 104.9282], lambda c: hf.request_url(c, c))
+    values = [16.5, 0.00001, 104.9282, 17.0, -3.25, 1e7]
+    got = _eval(spark, values, lambda c: hf.request_url(c, c))
     assert got[0] == "https://weather.example/v1/current?lat=16.5&lon=16.5&units=metric&lang=en"
-    assert "E" not in got[1] and "lat=0.00001&" in got[1]
-    assert math.isclose(float(got[2].split("lat=")[1].split("&")[0]), 104.9282)
+    texts = [u.split("lat=")[1].split("&")[0] for u in got]
+    assert texts == ["16.5", "0.00001", "104.9282", "17", "-3.25", "10000000"]
+    assert all(float(t) == v for t, v in zip(texts, values))
