@@ -91,14 +91,18 @@ def classify(responses: DataFrame) -> DataFrame:
         reject_message().alias("message"))
 
 
-def validate(responses: DataFrame) -> DataFrame:
+VERDICT_COLUMNS = ["run_id", "location_id", "fetched_at", "outcome", "reason", "message"]
+
+
+def validate(responses: DataFrame, keep_status: bool = False) -> DataFrame:
     """One verdict per distinct response: (run_id, location_id, fetched_at, outcome, reason, message).
 
-    Classification is row-local; only the narrow verdict is shuffled to drop copies.
+    Classification is row-local; only the narrow verdict is shuffled to drop
+    copies. ``keep_status`` also carries the HTTP status, which is enough to
+    derive the quarantine table from the verdicts.
     """
-    verdicts = classify(responses).select(
-        "run_id", "location_id", "fetched_at", "outcome", "reason", "message")
-    return verdicts.dropDuplicates(RESPONSE_KEY)
+    cols = VERDICT_COLUMNS + (["status"] if keep_status else [])
+    return classify(responses).select(*cols).dropDuplicates(RESPONSE_KEY)
 
 
 def accepted_rows(responses: DataFrame) -> DataFrame:
