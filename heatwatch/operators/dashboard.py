@@ -42,6 +42,20 @@ def flatten_extremes(df: DataFrame, keep: list[str]) -> DataFrame:
         *[c for c in df.columns if c not in keep and not c.startswith("_")])
 
 
+def filter_locations(latest: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Select latest rows by exact province name.
+
+    ``None`` selects everything (the dashboard default); an empty list
+    selects nothing. For a selection stored as a table, join it instead
+    (see ``operators.watchlists``).
+    """
+    if names is None:
+        return latest
+    if not names:
+        return latest.limit(0)
+    return latest.filter(F.col("province").isin(list(dict.fromkeys(names))))
+
+
 def extreme_location(selected: DataFrame, hottest: bool = True) -> DataFrame:
     """The row with the highest (or lowest) non-null temperature.
 

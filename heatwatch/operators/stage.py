@@ -26,6 +26,11 @@ def attach_location(accepted: DataFrame, locations: DataFrame) -> DataFrame:
     return accepted.join(places, "location_id", "inner")
 
 
+def default_optional_fields(c) -> "F.Column":
+    """An absent or null optional value (wind direction, visibility) becomes 0."""
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0.0))
+
+
 def flatten_payload(joined: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
     """The 18 raw reading columns, keyed by (run_id, location_id).
 
@@ -48,9 +53,9 @@ def flatten_payload(joined: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
         F.col(f"{p}.main.pressure").alias("pressure"),
         first["description"].alias("weather"), first["main"].alias("weather_main"),
         F.col(f"{p}.wind.speed").alias("wind_speed"),
-        F.coalesce(F.col(f"{p}.wind.deg"), F.lit(0.0)).alias("wind_deg"),
+        default_optional_fields(f"{p}.wind.deg").alias("wind_deg"),
         F.col(f"{p}.clouds.all").alias("cloudiness"),
-        F.coalesce(F.col(f"{p}.visibility"), F.lit(0.0)).alias("visibility"),
+        default_optional_fields(f"{p}.visibility").alias("visibility"),
         shift_hours("fetched_at", offset_hours).alias("timestamp"))
 
 

@@ -73,3 +73,10 @@ def test_empty_history(spark):
     assert dashboard.hottest_location(latest).count() == 0
     row = dashboard.last_sync(empty).select(F.col("last_sync")).first()
     assert row["last_sync"] is None
+
+
+def test_filter_locations(history):
+    latest = latest_per_location(history)
+    assert latest.transform(lambda d: dashboard.filter_locations(d)).count() == 4
+    assert dashboard.filter_locations(latest, []).count() == 0
+    assert [r.id for r in dashboard.filter_locations(latest, ["A", "A", "Z"]).collect()] == [2]
