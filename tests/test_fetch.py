@@ -10,9 +10,9 @@ SECRET = "not-a-real-key-123"  # made up for the test
 
 def fake_fetcher(url, timeout):
     """Answers like a weather service; made-up bodies for the test."""
-    if "lat=2.0" in url:
+    if "lat=2&" in url:
         raise TimeoutError(f"read timed out for {url}")
-    if "lat=3.0" in url:
+    if "lat=3&" in url:
         return 401, json.dumps({"cod": 401, "message": "denied"})
     body = {"coord": {"lat": 1.0, "lon": 5.0}, "main": {"temp": 30.0, "feels_like": 31.0,
             "temp_min": 29.0, "temp_max": 31.0, "humidity": 50, "pressure": 1000},
