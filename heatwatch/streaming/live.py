@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from heatwatch.functions import EXTREME_HEAT_THRESHOLD
 from heatwatch.operators import validate as val
+from heatwatch.operators.dashboard import filter_locations
 from heatwatch.operators.stage import stage_readings
 from heatwatch.sources.staging import path_exists
 from heatwatch.streaming.sources import run_available
@@ -37,10 +38,15 @@ def publish_table(path: str):
     return write
 
 
-def publish_alerts(path: str, threshold: float = EXTREME_HEAT_THRESHOLD):
-    """``foreachBatch`` handler that republishes the full current alert set."""
+def publish_alerts(path: str, threshold: float = EXTREME_HEAT_THRESHOLD,
+                   names: list[str] | None = None):
+    """``foreachBatch`` handler that republishes the full current alert set.
+
+    ``names`` restricts the alerts to a selection of provinces (all by
+    default); selection is applied to the latest rows, before the threshold.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(F.col("temperature") >= F.lit(float(threshold)))
+        (filter_locations(batch, names).filter(F.col("temperature") >= F.lit(float(threshold)))
          .select("province", "temperature", "timestamp")
          .write.mode("overwrite").parquet(path))
     return write
