@@ -13,16 +13,16 @@ from heatwatch.functions.text import (
     WHITESPACE, lower_description, strip_whitespace, trim_spaces, trim_then_lower,
 )
 from heatwatch.functions.times import (
-    format_last_sync, ntz_epoch_micros, parse_local_timestamp, shift_hours,
+    format_last_sync, local_timestamp, ntz_epoch_micros, parse_local_timestamp,
 )
 from heatwatch.functions.urls import plain_decimal, request_url
 
 __all__ = [
     "EXTREME_HEAT_THRESHOLD", "WHITESPACE", "alert_banner", "alert_label", "classify",
-    "degrees_label", "format_last_sync", "full_to_compact_level", "heat_level_compact",
+    "degrees_label", "format_last_sync", "full_to_compact_level", "local_timestamp", "heat_level_compact",
     "heat_level_full", "legend_band", "lower_description", "nan_to_null",
     "ntz_epoch_micros", "parse_local_timestamp", "percent_label", "plain_decimal",
     "ratio_color", "ratio_label", "request_url", "round_exact", "round_half_up",
-    "shift_hours", "strip_whitespace", "temperature_color", "temperature_ratio",
+    "strip_whitespace", "temperature_color", "temperature_ratio",
     "temperature_text", "trim_spaces", "trim_then_lower", "truncate_to_int",
 ]

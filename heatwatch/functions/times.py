@@ -25,9 +25,9 @@ def parse_local_timestamp(c) -> Column:
 
 
 
-def shift_hours(c, hours: int = 7) -> Column:
-    """Add a fixed number of hours to a zone-less timestamp."""
-    return col_of(c) + F.make_dt_interval(hours=F.lit(hours))
+def local_timestamp(c, offset_hours: int = 7) -> Column:
+    """Zone-less UTC time shifted to local time by a fixed offset in hours."""
+    return col_of(c) + F.make_dt_interval(hours=F.lit(offset_hours))
 
 
 def ntz_epoch_micros(c) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from heatwatch.functions import (
-    EXTREME_HEAT_THRESHOLD, legend_band, strip_whitespace, temperature_color,
+    EXTREME_HEAT_THRESHOLD, alert_banner, degrees_label, legend_band, percent_label, ratio_label,
+    strip_whitespace, temperature_color,
 )
 from heatwatch.operators.ordered import with_position
 
@@ -176,3 +177,27 @@ def stale_locations(latest: DataFrame, max_age_hours: float = 3.0) -> DataFrame:
     age = (F.timestamp_diff("SECOND", F.col("timestamp"), newest) / F.lit(3600.0))
     return (latest.select("province", "timestamp", newest.alias("last_sync"), age.alias("age_hours"))
             .filter(F.col("timestamp").isNull() | (F.col("age_hours") > F.lit(float(max_age_hours)))))
+
+
+def distinct_locations(history: DataFrame) -> DataFrame:
+    """Distinct non-null province names, numbered in code point order."""
+    names = history.select("province").filter(F.col("province").isNotNull()).distinct()
+    return with_position(names, [F.col("province").asc()]).select("position", "province")
+
+
+def display_labels(latest: DataFrame, locations: DataFrame,
+                   threshold: float = EXTREME_HEAT_THRESHOLD) -> DataFrame:
+    """Card texts and alert banner for the selected latest rows; no row when empty.
+
+    Temperatures use their shortest decimal text with at least one decimal
+    (``38.0°C``), humidity is the truncated mean (``70%``), the active card
+    reads ``12 / 25`` against the distinct stripped place names.
+    """
+    agg = latest.agg(*extreme_aggregates(), F.count(F.lit(1)).alias("active"),
+                     F.count_if(F.col("temperature") >= F.lit(float(threshold))).alias("alerts"))
+    return agg.filter(F.col("active") > 0).select(
+        degrees_label(F.col("_hot.temperature")).alias("hottest_label"),
+        degrees_label(F.col("_cool.temperature")).alias("coolest_label"),
+        percent_label("avg_humidity").alias("humidity_label"),
+        ratio_label("active", expected_nodes(locations)).alias("active_label"),
+        alert_banner("alerts", threshold).alias("alert_text"))

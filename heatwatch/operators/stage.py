@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from heatwatch.functions import request_url, shift_hours
+from heatwatch.functions import request_url, local_timestamp
 from heatwatch.functions.text import strip_whitespace
 from heatwatch.operators.ordered import with_position
 from heatwatch.operators.validate import PAYLOAD_COL, RESPONSE_KEY, primary_condition
@@ -56,7 +56,7 @@ def flatten_payload(joined: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
         default_optional_fields(f"{p}.wind.deg").alias("wind_deg"),
         F.col(f"{p}.clouds.all").alias("cloudiness"),
         default_optional_fields(f"{p}.visibility").alias("visibility"),
-        shift_hours("fetched_at", offset_hours).alias("timestamp"))
+        local_timestamp("fetched_at", offset_hours).alias("timestamp"))
 
 
 def stage_readings(accepted: DataFrame, locations: DataFrame) -> DataFrame:

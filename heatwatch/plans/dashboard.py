@@ -8,10 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from heatwatch.functions import (
-    alert_banner, alert_label, degrees_label, format_last_sync, percent_label,
-    ratio_color, ratio_label, temperature_ratio,
-)
+from heatwatch.functions import alert_label, format_last_sync, ratio_color, temperature_ratio
 from heatwatch.operators import dashboard as ops
 from heatwatch.operators.latest import latest_per_location as latest_view, newest_first
 from heatwatch.operators.ordered import with_position
@@ -195,9 +192,7 @@ FROM latest
 
 def location_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null province names in code point order, numbered."""
-    names = (_history(spark, data_dir).select("province")
-             .filter(F.col("province").isNotNull()).distinct())
-    return with_position(names, [F.col("province").asc()]).select("position", "province")
+    return ops.distinct_locations(_history(spark, data_dir))
 
 
 LOCATION_LIST_SQL = """
@@ -278,16 +273,8 @@ FROM latest WHERE temperature >= 38
 
 def kpi_labels(spark: SparkSession, data_dir: str, threshold: float = 38.0) -> DataFrame:
     """Card texts and the alert banner of the default selection."""
-    latest = _latest(spark, data_dir)
-    locations = read_table(spark, data_dir, "locations")
-    agg = latest.agg(*ops.extreme_aggregates(), F.count(F.lit(1)).alias("active"),
-                     F.count_if(F.col("temperature") >= F.lit(float(threshold))).alias("alerts"))
-    return agg.filter(F.col("active") > 0).select(
-        degrees_label(F.col("_hot.temperature")).alias("hottest_label"),
-        degrees_label(F.col("_cool.temperature")).alias("coolest_label"),
-        percent_label("avg_humidity").alias("humidity_label"),
-        ratio_label("active", ops.expected_nodes(locations)).alias("active_label"),
-        alert_banner("alerts", threshold).alias("alert_text"))
+    return ops.display_labels(_latest(spark, data_dir), read_table(spark, data_dir, "locations"),
+                              threshold)
 
 
 KPI_LABELS_SQL = f"""

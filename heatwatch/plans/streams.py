@@ -60,9 +60,9 @@ def live_heat_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
                             threshold: float = 38.0) -> DataFrame:
     """Maintain the current extreme-heat alert set while history rows arrive."""
     root = (out_dir or job_dir(spark, "live-alerts")).rstrip("/")
-    result = live.live_latest(_history_stream(spark, data_dir))
-    live.run_complete(result, live.publish_alerts(f"{root}/alerts", threshold), f"{root}/_checkpoint")
-    schema = result.select("province", "temperature", "timestamp").schema
+    stream = _history_stream(spark, data_dir)
+    live.live_heat_alerts(stream, f"{root}/alerts", f"{root}/_checkpoint", threshold=threshold)
+    schema = live.live_latest(stream).select("province", "temperature", "timestamp").schema
     return live.read_published(spark, f"{root}/alerts", schema)
 
 

@@ -64,6 +64,14 @@ def run_complete(result: DataFrame, handler, checkpoint: str, timeout: float | N
     return run_available(writer, checkpoint, timeout)
 
 
+def live_heat_alerts(history_stream: DataFrame, target: str, checkpoint: str,
+                     names: list[str] | None = None, threshold: float = EXTREME_HEAT_THRESHOLD,
+                     timeout: float | None = None):
+    """Keep ``target`` holding the current alert set of the (selected) latest view."""
+    return run_complete(live_latest(history_stream), publish_alerts(target, threshold, names),
+                        checkpoint, timeout)
+
+
 def reject_counts(responses_stream: DataFrame) -> DataFrame:
     """Running count of distinct rejected responses per reason.
 
