@@ -80,14 +80,17 @@ def write_clean_batches(cleaned: DataFrame, path: str) -> None:
     """
     order = [F.col("run_id").asc()] + batches.hottest_first_order()
     ordered = cleaned.repartitionByRange(*order).sortWithinPartitions(*order)
-    write_json_batch(ordered, path, partition_by=["run_id"])
+    write_json_batch(ordered, path, partition_by=["run_id"], rebalance=False)
 
 
 def clean_full_readings(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
-    """Full-profile cleaning of every staged reading (copies stay separate rows)."""
+    """Full-profile cleaning of every staged reading (copies stay separate rows).
+
+    Each run's cleaned batch is also written, hottest first, as clean
+    staging under ``clean_dir`` (a fresh job folder by default).
+    """
     cleaned = clean_full(_readings(spark, data_dir))
-    if clean_dir is not None:
-        write_clean_batches(cleaned, clean_dir)
+    write_clean_batches(cleaned, clean_dir or job_dir(spark, "clean-staging"))
     return cleaned
 
 

@@ -83,9 +83,6 @@ STAGED = T.StructType(
 
 STAGED_COLUMNS = [f.name for f in STAGED.fields]
 
-# Staged readings of the streaming ETL, which also records the micro-batch.
-STAGED_BATCHES = T.StructType(STAGED.fields + [T.StructField("batch_id", T.LongType())])
-
 # The 19 cleaned columns of the full profile, in history order.
 FULL_COLUMNS = [
     "city", "province", "country", "latitude", "longitude", "temperature",

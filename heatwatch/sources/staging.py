@@ -33,9 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_json_batch(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                     mode: str = "overwrite") -> None:
-    """Write (by default replace) a staging folder as JSON Lines."""
-    if partition_by:
+                     mode: str = "overwrite", rebalance: bool = True) -> None:
+    """Write (by default replace) a staging folder as JSON Lines.
+
+    With ``rebalance`` (the default) rows are regrouped by the partition
+    columns first; pass ``False`` to keep an ordering the caller arranged.
+    """
+    if partition_by and rebalance:
         # Few files per folder; AQE splits an oversized (skewed) partition.
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).options(**JSON_OPTIONS)

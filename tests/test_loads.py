@@ -86,3 +86,26 @@ def test_derby_round_trip(spark):
     assert targets.overwrite_snapshot_jdbc(rows, url, "snapshot", props)
     back = targets.read_jdbc_table(spark, url, "snapshot", props)
     assert back.count() == 1 and back.first()["HEAT_LEVEL" if "HEAT_LEVEL" in back.columns else "heat_level"] == "Hot"
+    # History appends twice; a partitioned read splits the scan on id.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    history = spark.read.parquet(os.path.join(data_dir, "history.parquet")).limit(50)
+    targets.append_history_jdbc(history, url, "history", props)
+    targets.append_history_jdbc(history, url, "history", props)
+    scanned = targets.read_jdbc_table(spark, url, "history", props, partition_column="id",
+                                      lower=0, upper=10000, num_partitions=3)
+    assert scanned.count() == 100 and scanned.rdd.getNumPartitions() == 3
+
+
+def test_clean_staging_files_are_hottest_first(spark, data_root):
+    import glob
+    import json
+
+    clean_dir = os.path.join(tempfile.mkdtemp(prefix="clean-"), "clean")
+    cleaning.clean_full_readings(spark, os.path.join(data_root, "sf0.01"), clean_dir)
+    files = glob.glob(os.path.join(clean_dir, "run_id=*", "*.json"))
+    assert files
+    for name in files:
+        with open(name, encoding="utf-8") as handle:
+            rows = [json.loads(line) for line in handle]
+        keys = [(r["temperature"] is None, -(r["temperature"] or 0), r["obs_seq"]) for r in rows]
+        assert keys == sorted(keys)
