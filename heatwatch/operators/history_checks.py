@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from heatwatch.functions import EXTREME_HEAT_THRESHOLD, nan_to_null
-from heatwatch.operators.ordered import running_aggregates
+from heatwatch.operators.ordered import running_aggregates, with_position
 
 HISTORY_PAYLOAD = [
     "city", "province", "country", "latitude", "longitude", "temperature", "feels_like",
@@ -129,3 +129,26 @@ def daily_trend(history: DataFrame) -> DataFrame:
     return scanned.select(
         "province", "day", "max_temp", F.col("prev.d").alias("prev_day"),
         F.col("prev.t").alias("prev_max_temp"), (F.col("max_temp") - F.col("prev.t")).alias("change"))
+
+
+def heat_wave_days(history: DataFrame, threshold: float = EXTREME_HEAT_THRESHOLD) -> DataFrame:
+    """Per province: local days whose highest reading reached ``threshold``, and
+    the longest run of such consecutive days.
+
+    Consecutive hot days share ``day - position`` (gaps and islands); the
+    positions come from the sliced numbering, so a province with a long
+    history is still spread over many tasks.
+    """
+    t = nan_to_null("temperature")
+    hot_days = (history.filter(F.col("province").isNotNull() & F.col("timestamp").isNotNull())
+                .select("province", F.to_date("timestamp").alias("day"), t.alias("temperature"))
+                .groupBy("province", "day").agg(F.max("temperature").alias("max_temp"))
+                .filter(F.col("max_temp") >= F.lit(float(threshold))))
+    numbered = with_position(hot_days, [F.col("day").asc()], partition_by=["province"])
+    islands = numbered.select("province", "day",
+                              F.date_sub(F.col("day"), F.col("position").cast("int")).alias("island"))
+    streaks = islands.groupBy("province", "island").agg(F.count(F.lit(1)).alias("length"),
+                                                       F.min("day").alias("first_day"))
+    return streaks.groupBy("province").agg(
+        F.sum("length").alias("hot_days"), F.max("length").alias("longest_streak"),
+        F.max_by("first_day", F.struct("length", "first_day")).alias("streak_start"))

@@ -56,3 +56,24 @@ def late_landed(responses: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     delayed = responses.select("run_id", "location_id", landing_delay_seconds().alias("delay_seconds"))
     return (delayed.filter(F.col("delay_seconds") > F.lit(limit_seconds))
             .dropDuplicates(["run_id", "location_id"]))
+
+
+def run_delays(runs: DataFrame, responses: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per run: how late it started and how late its responses landed.
+
+    Responses are aggregated per run before meeting the run table, so the
+    join carries one row per run whatever the response volume. Copies of a
+    response are identical and count once.
+    """
+    per_response = (responses.select("run_id", "location_id", landing_delay_seconds().alias("delay"))
+                    .groupBy("run_id", "location_id").agg(F.max("delay").alias("delay")))
+    per_run = per_response.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.max("delay").alias("max_landing_delay_seconds"),
+        F.count_if(F.col("delay") > F.lit(late_after_seconds)).alias("late_landings"))
+    start_delay = F.timestamp_diff("SECOND", F.col("scheduled_for"), F.col("started_at"))
+    return (runs.join(per_run, "run_id", "left")
+            .select("run_id", "scheduled_for", "trigger", start_delay.alias("start_delay_seconds"),
+                    F.coalesce("responses", F.lit(0)).alias("responses"),
+                    "max_landing_delay_seconds",
+                    F.coalesce("late_landings", F.lit(0)).alias("late_landings")))

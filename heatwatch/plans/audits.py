@@ -177,3 +177,48 @@ SELECT province, day, max_temp,
        max_temp - lag(max_temp) OVER w AS change
 FROM d WINDOW w AS (PARTITION BY province ORDER BY day)
 """
+
+
+def extract_run_delays(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Start delay of every run and how late its responses landed."""
+    return runs_ops.run_delays(read_table(spark, data_dir, "runs"),
+                               read_table(spark, data_dir, "responses"), late_after_seconds)
+
+
+EXTRACT_RUN_DELAYS_SQL = """
+WITH d AS (
+  SELECT run_id, location_id,
+         floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000)::BIGINT AS delay
+  FROM responses),
+p AS (
+  SELECT run_id, count(DISTINCT location_id) AS responses, max(delay) AS max_landing_delay_seconds,
+         count(DISTINCT location_id) FILTER (WHERE delay > 3600) AS late_landings
+  FROM d GROUP BY run_id)
+SELECT r.run_id, r.scheduled_for, r."trigger",
+       date_diff('second', r.scheduled_for, r.started_at) AS start_delay_seconds,
+       coalesce(p.responses, 0) AS responses, p.max_landing_delay_seconds,
+       coalesce(p.late_landings, 0) AS late_landings
+FROM runs r LEFT JOIN p ON r.run_id = p.run_id
+"""
+
+
+def heat_wave_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme-heat days per province and the longest streak of consecutive ones."""
+    return hist.heat_wave_days(read_table(spark, data_dir, "history"))
+
+
+HEAT_WAVE_DAYS_SQL = """
+WITH d AS (
+  SELECT province, CAST("timestamp" AS DATE) AS day, max(temperature) AS max_temp
+  FROM history
+  WHERE province IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL
+  GROUP BY 1, 2 HAVING max(temperature) >= 38),
+i AS (
+  SELECT province, day,
+         day - CAST(row_number() OVER (PARTITION BY province ORDER BY day) AS INTEGER) AS island
+  FROM d),
+s AS (SELECT province, island, count(*) AS length, min(day) AS first_day FROM i GROUP BY 1, 2)
+SELECT province, sum(length)::BIGINT AS hot_days, max(length) AS longest_streak,
+       arg_max(first_day, (length, first_day)) AS streak_start
+FROM s GROUP BY province
+"""
