@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from heatwatch.operators import validate as val
@@ -78,12 +79,13 @@ def test_snapshot_holds_newest_run(spark, data_root):
     assert before == after and len(after) > 0
 
 
-def test_live_latest_equals_batch_view(spark, data_root):
+@pytest.mark.parametrize("arrival", ["id", "id_desc"])
+def test_live_latest_equals_batch_view(spark, data_root, arrival):
     data_dir = os.path.join(data_root, "sf0.001")
     history = read_table(spark, data_dir, "history")
     scratch = tempfile.mkdtemp(prefix="live-")
     landing = os.path.join(scratch, "landing")
-    _land(history, landing, 3, "id")
+    _land(history, landing, 3, F.col("id").desc() if arrival == "id_desc" else F.col("id"))
     out = os.path.join(scratch, "latest")
     alerts = os.path.join(scratch, "alerts")
     stream = stream_parquet(spark, os.path.join(landing, "*"), HISTORY, max_files_per_trigger=1)
