@@ -32,6 +32,8 @@ from heatwatch.sources.targets import overwrite_snapshot
 from heatwatch.streaming.sources import run_available
 
 KEY = ["run_id", "location_id"]
+# Up to this many run ids touched by a micro-batch are listed in a filter.
+MAX_LISTED_RUNS = 1000
 
 
 class EtlTargets:
@@ -75,13 +77,16 @@ class EtlBatch:
         spark = staged.sparkSession
         if not path_exists(spark, self.targets.history):
             return staged
-        touched = [r["run_id"] for r in staged.select("run_id").distinct().collect()]
-        if not touched:
-            return staged
-        loaded = (spark.read.parquet(self.targets.history)
-                  .filter(F.col("run_id").isin(touched) & (F.col("batch_id") < batch_id))
-                  .select(*KEY))
-        return staged.join(loaded, KEY, "left_anti")
+        earlier = spark.read.parquet(self.targets.history).filter(F.col("batch_id") < batch_id)
+        runs = staged.select("run_id").distinct()
+        touched = [r["run_id"] for r in runs.limit(MAX_LISTED_RUNS + 1).collect()]
+        if len(touched) <= MAX_LISTED_RUNS:
+            # A short list prunes row groups through their run_id statistics.
+            loaded = earlier.filter(F.col("run_id").isin(touched))
+        else:
+            # A backfill touching many runs matches them with a join instead.
+            loaded = earlier.join(runs, "run_id", "left_semi")
+        return staged.join(loaded.select(*KEY), KEY, "left_anti")
 
     def _refresh_snapshot(self, new_rows: DataFrame, batch_id: int) -> None:
         spark = new_rows.sparkSession

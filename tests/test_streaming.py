@@ -32,7 +32,9 @@ def _batch_history(spark, data_dir):
     return clean_full(staged, keep=("run_id", "location_id")).select("run_id", "location_id", *FULL_COLUMNS)
 
 
-def test_etl_stream_restart_copies_and_replay(spark, data_root):
+@pytest.mark.parametrize("listed_runs", [1000, 1])
+def test_etl_stream_restart_copies_and_replay(spark, data_root, monkeypatch, listed_runs):
+    monkeypatch.setattr(etl, "MAX_LISTED_RUNS", listed_runs)
     data_dir = os.path.join(data_root, "sf0.001")
     responses = read_table(spark, data_dir, "responses")
     locations = read_table(spark, data_dir, "locations")
