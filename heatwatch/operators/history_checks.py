@@ -7,7 +7,7 @@ the history is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from heatwatch.functions import EXTREME_HEAT_THRESHOLD, nan_to_null
 from heatwatch.operators.ordered import running_aggregates, with_position
@@ -152,3 +152,55 @@ def heat_wave_days(history: DataFrame, threshold: float = EXTREME_HEAT_THRESHOLD
     return streaks.groupBy("province").agg(
         F.sum("length").alias("hot_days"), F.max("length").alias("longest_streak"),
         F.max_by("first_day", F.struct("length", "first_day")).alias("streak_start"))
+
+
+def temperature_jumps(history: DataFrame, min_change: float = 5.0) -> DataFrame:
+    """Readings whose temperature moved by more than ``min_change`` degrees since
+    the province's previous reading with a temperature.
+
+    Readings are taken in (timestamp, id) order. The previous reading is the
+    exclusive running maximum of (timestamp, id, temperature), which is the
+    row just before, so the sliced ordered scan spreads a province with a
+    long history over many tasks instead of one window partition.
+    """
+    t = nan_to_null("temperature")
+    rows = (history.select("id", "province", "timestamp", t.alias("temperature"))
+            .filter(F.col("province").isNotNull() & F.col("timestamp").isNotNull()
+                    & F.col("temperature").isNotNull()))
+    prev = F.struct(F.col("timestamp").alias("ts"), F.col("id").alias("id"),
+                    F.col("temperature").alias("t"))
+    scanned = running_aggregates(rows, [F.col("timestamp").asc(), F.col("id").asc()],
+                                 partition_by=["province"], maxes={"prev": prev}, exclusive=True)
+    change = F.col("temperature") - F.col("prev.t")
+    return scanned.filter(F.abs(change) > F.lit(float(min_change))).select(
+        "province", "id", "timestamp", "temperature", F.col("prev.id").alias("prev_id"),
+        F.col("prev.ts").alias("prev_timestamp"), F.col("prev.t").alias("prev_temperature"),
+        change.alias("change"))
+
+
+def hourly_profile(history: DataFrame) -> DataFrame:
+    """Per province and local hour of day: readings, mean and extreme temperature,
+    mean humidity (the daily cycle of each place).
+
+    A hash aggregate whose partial sums are combined map-side, so a hot
+    province sends at most 24 rows per map task.
+    """
+    t = nan_to_null("temperature")
+    return (history.filter(F.col("province").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("province", F.hour("timestamp").alias("hour")).agg(
+                F.count(F.lit(1)).alias("n"), F.avg(t).alias("avg_temp"),
+                F.min(t).alias("min_temp"), F.max(t).alias("max_temp"),
+                F.avg("humidity").alias("avg_humidity")))
+
+
+def condition_mix(history: DataFrame) -> DataFrame:
+    """Per province: readings under each main weather condition and their share
+    of the province's readings (a missing condition counts as its own group).
+
+    The share's denominator is a window over the aggregated rows, one per
+    province and condition, so it never sees raw readings.
+    """
+    per = (history.filter(F.col("province").isNotNull())
+           .groupBy("province", "weather_main").agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("province"))
+    return per.select("province", "weather_main", "n", (F.col("n") / total).alias("share"))

@@ -222,3 +222,55 @@ SELECT province, sum(length)::BIGINT AS hot_days, max(length) AS longest_streak,
        arg_max(first_day, (length, first_day)) AS streak_start
 FROM s GROUP BY province
 """
+
+
+def temperature_jumps(spark: SparkSession, data_dir: str, min_change: float = 5.0) -> DataFrame:
+    """Readings that moved by more than ``min_change`` degrees since the previous one."""
+    return hist.temperature_jumps(read_table(spark, data_dir, "history"), min_change)
+
+
+TEMPERATURE_JUMPS_SQL = """
+WITH r AS (
+  SELECT id, province, "timestamp", temperature,
+         lag(id) OVER w AS prev_id, lag("timestamp") OVER w AS prev_timestamp,
+         lag(temperature) OVER w AS prev_temperature
+  FROM history
+  WHERE province IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL
+    AND NOT isnan(temperature)
+  WINDOW w AS (PARTITION BY province ORDER BY "timestamp", id))
+SELECT province, id, "timestamp", temperature, prev_id, prev_timestamp, prev_temperature,
+       temperature - prev_temperature AS change
+FROM r
+WHERE abs(temperature - prev_temperature) > 5.0
+"""
+
+
+def hourly_temperature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cycle per province: readings, temperature and humidity by local hour."""
+    return hist.hourly_profile(read_table(spark, data_dir, "history"))
+
+
+HOURLY_TEMPERATURE_PROFILE_SQL = """
+WITH h AS (
+  SELECT province, hour("timestamp") AS hour,
+         CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS t, humidity
+  FROM history
+  WHERE province IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT province, hour, count(*) AS n, avg(t) AS avg_temp, min(t) AS min_temp, max(t) AS max_temp,
+       avg(humidity) AS avg_humidity
+FROM h GROUP BY province, hour
+"""
+
+
+def weather_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per province and main weather condition, with their share."""
+    return hist.condition_mix(read_table(spark, data_dir, "history"))
+
+
+WEATHER_CONDITION_MIX_SQL = """
+SELECT province, weather_main, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY province) AS share
+FROM history
+WHERE province IS NOT NULL
+GROUP BY province, weather_main
+"""

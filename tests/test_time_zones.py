@@ -9,7 +9,8 @@ from tests.compare import spark_rows
 
 JOBS = [audits.late_landed_responses, audits.missed_extract_hours, dashboard.last_sync_label,
         dashboard.stale_provinces, audits.daily_heat_summary, audits.location_coverage,
-        loads.replay_run_loads, audits.extract_run_delays, audits.heat_wave_days]
+        loads.replay_run_loads, audits.extract_run_delays, audits.heat_wave_days,
+        audits.temperature_jumps, audits.hourly_temperature_profile]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
