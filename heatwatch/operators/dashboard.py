@@ -88,6 +88,14 @@ def extreme_heat_alerts(selected: DataFrame, threshold: float = EXTREME_HEAT_THR
             .select("province", "temperature", "timestamp"))
 
 
+def hidden_heat_alerts(selected: DataFrame, threshold: float = EXTREME_HEAT_THRESHOLD) -> DataFrame:
+    """Rows whose feels-like temperature reaches ``threshold`` while the stored
+    temperature does not (or is missing): humid heat the temperature alert misses."""
+    t = F.lit(float(threshold))
+    hidden = (F.col("feels_like") >= t) & ~F.coalesce(F.col("temperature") >= t, F.lit(False))
+    return selected.filter(hidden).select("province", "temperature", "feels_like", "humidity", "timestamp")
+
+
 def extreme_heat_count(selected: DataFrame, threshold: float = EXTREME_HEAT_THRESHOLD) -> DataFrame:
     """Number of alerting rows; no row when there are none."""
     n = selected.agg(F.count_if(F.col("temperature") >= F.lit(float(threshold))).alias("n"))

@@ -116,6 +116,18 @@ SELECT province, temperature, "timestamp" FROM latest WHERE temperature >= 38
 """
 
 
+def hidden_heat_alerts(spark: SparkSession, data_dir: str, threshold: float = 38.0) -> DataFrame:
+    """Latest readings that feel extremely hot although their temperature is below the alert line."""
+    return ops.hidden_heat_alerts(_latest(spark, data_dir), threshold)
+
+
+HIDDEN_HEAT_ALERTS_SQL = f"""
+WITH {LATEST_CTE}
+SELECT province, temperature, feels_like, humidity, "timestamp" FROM latest
+WHERE feels_like >= 38 AND NOT coalesce(temperature >= 38, false)
+"""
+
+
 def extreme_heat_count(spark: SparkSession, data_dir: str, threshold: float = 38.0) -> DataFrame:
     return ops.extreme_heat_count(_latest(spark, data_dir), threshold)
 

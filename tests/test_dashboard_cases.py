@@ -80,3 +80,16 @@ def test_filter_locations(history):
     assert latest.transform(lambda d: dashboard.filter_locations(d)).count() == 4
     assert dashboard.filter_locations(latest, []).count() == 0
     assert [r.id for r in dashboard.filter_locations(latest, ["A", "A", "Z"]).collect()] == [2]
+
+
+def test_hidden_heat_alerts_skip_rows_the_temperature_alert_covers(spark):
+    # Made-up latest rows: (province, temperature, feels_like, humidity).
+    rows = [("A", 36.0, 41.0, 80),   # humid heat below the alert line
+            ("B", 39.0, 44.0, 60),   # already a temperature alert
+            ("C", None, 38.0, 90),   # no temperature, feels extreme
+            ("D", 37.9, 37.9, 50),   # below on both
+            ("E", 30.0, None, 50)]   # no feels-like value
+    df = spark.createDataFrame(rows, "province string, temperature double, feels_like double, humidity int") \
+        .withColumn("timestamp", F.lit(_t(12, 0)))
+    got = sorted(r.province for r in dashboard.hidden_heat_alerts(df).collect())
+    assert got == ["A", "C"]
