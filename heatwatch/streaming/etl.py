@@ -19,13 +19,11 @@ and is never replaced by an older run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from heatwatch.operators import validate as val
 from heatwatch.operators.clean import clean_compact, clean_full
 from heatwatch.operators.stage import stage_readings
-from pyspark.sql import types as T
-
 from heatwatch.schemas import FULL_COLUMNS, HISTORY
 from heatwatch.sources.staging import JSON_OPTIONS, path_exists
 from heatwatch.sources.targets import overwrite_snapshot
