@@ -29,8 +29,9 @@ from heatwatch.llm.storage import stored
 from heatwatch.llm.text_arrays import RangeHashes, slices
 from heatwatch.session import chunk_count
 
-# Distinct phrases of one trigger that are matched together; those of larger groups are counted.
-GROUP_PHRASES = 1000
+# Distinct phrases of one trigger that are matched together: a few megabytes of text at most.
+# Windows of larger groups are counted.
+GROUP_PHRASES = 8000
 MATCHED_BYTES = 1 << 20
 
 
@@ -147,7 +148,8 @@ def repeated_ranges(docs: DataFrame, units: Units, window: int, gram: int, match
         parse, "trigger long, content long, row_key long, first int, windows int")
     groups = places.groupBy("trigger").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1").drop("n")
-    held = stored(places.join(groups, "trigger"), f"{job}-phrases")
+    # As a table of its own it leaves Spark free to split a trigger with very many phrases.
+    held = stored(places.join(stored(groups, f"{job}-triggers"), "trigger"), f"{job}-phrases")
     mixed = held.where("mixed")
     distinct = mixed.groupBy("trigger", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "first", "windows")).alias("at"))
