@@ -105,16 +105,10 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
             .groupBy("host").agg(F.collect_list("line").alias("common")))
 
 
-def apply_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Judge every document and remove its host's common lines.
-
-    Returns (doc_id, text, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_words_left, base_failed, kept), a row for each row. ``text`` is
-    without the common lines; the counts are of the text as given. Null and empty texts have no
-    words and fail. Rows without a host are judged together as one host.
-    """
+def _judged(docs: DataFrame, host: str) -> DataFrame:
+    """Every row in column ``row``, with its counts, its verdicts and its text without common lines."""
     common = stored(common_lines(docs, host), "common-lines")
-    own = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
+    own = docs.select(F.struct("*").alias("row"), "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     judged = with_text_statistics(own.join(common, "host", "left"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
         "common", F.xxhash64(_normalised(line))) | _without_words(line)), "\n")
@@ -125,11 +119,27 @@ def apply_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
             .withColumn("n_words_left", F.when(F.col("common").isNull(), F.col("n_words")).otherwise(
                 F.size(_words(F.coalesce("text", F.lit(""))))).cast("long"))
             .withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & ~depleted)
-            .select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "n_words_left", "base_failed", "kept"))
+            .withColumn("kept", ~F.col("base_failed") & ~depleted))
+
+
+def apply_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Judge every document and remove its host's common lines.
+
+    Returns (doc_id, text, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, n_words_left, base_failed, kept), a row for each row. ``text`` is
+    without the common lines; the counts are of the text as given. Null and empty texts have no
+    words and fail. Rows without a host are judged together as one host.
+    """
+    return _judged(docs, host).select("row.doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                      "n_repeat_words", "n_words_left", "base_failed", "kept")
 
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the rules keep it."""
     return apply_line_rules(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text")
+
+
+def keep_documents_that_pass(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that the rules keep, without common lines; all columns stay."""
+    passed = _judged(docs, "source").where("kept")
+    return passed.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -145,3 +145,28 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat elsewhere, and a digest of the words that are left."""
     cleaned = remove_repeated_words(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def cut_repeated_words(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents without repeated word sequences; all rows and columns stay.
+
+    What is left of a text keeps its layout, with a line break for each cut.
+    """
+    ranges = repeated_ranges(with_row_key(docs), WORDS, WINDOW_WORDS, TRIGGER_WORDS, repeated_windows, "repeated-words")
+    key = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    marked = docs.withColumn("_key", key).join(ranges.toDF("_key", "_ranges"), "_key", "left").drop("_key")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            texts = part.column("text").to_pylist()
+            for i, found in enumerate(part.column("_ranges").to_pylist()):
+                if found:
+                    data, offsets = text_bytes(pa.array([texts[i]]))
+                    starts, ends, _ = word_bounds(data, offsets)
+                    edges = np.flatnonzero(np.diff(np.concatenate([[1], covered(found, len(starts)), [1]]).astype(np.int8)))
+                    texts[i] = b"\n".join(data[starts[a]:ends[b - 1]].tobytes() for a, b in
+                                          zip(edges[::2], edges[1::2], strict=True)).decode()
+            at = part.schema.get_field_index("text")
+            yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).drop_columns("_ranges")
+
+    return marked.mapInArrow(cut, docs.schema)
