@@ -141,5 +141,8 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_documents_that_pass(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the rules keep, without common lines; all columns stay."""
-    passed = _judged(docs, "source").where("kept")
-    return passed.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    judged = _judged(docs, "source")
+    # Spark would move a filter below the steps it depends on and repeat them for every
+    # word. It can't move one past a generator.
+    passed = judged.select(F.explode(F.array(F.struct("row", "text", "kept"))).alias("found")).where("found.kept")
+    return passed.select(*((F.col("found.text") if c == "text" else F.col("found.row")[c]).alias(c) for c in docs.columns))
