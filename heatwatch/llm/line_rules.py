@@ -34,8 +34,8 @@ def _words(text: Column) -> Column:
 
 
 def _normalised(line: Column) -> Column:
-    """A line without case, and with one space for each run of white space or digits."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
+    """A line without case, white space and digits."""
+    return F.translate(F.lower(line), _WHITE_SPACE + "0123456789", "")
 
 
 def _without_words(text: Column) -> Column:
@@ -52,7 +52,7 @@ def _repeated_words(windows: Column) -> Column:
     repeated = F.filter(windows, lambda w, i: (
         (F.get(windows, i - 1)["hash"] == w["hash"]) & (i > 0)
         | (F.get(windows, i + 1)["hash"] == w["hash"]) & (i < last)))
-    places = F.array_sort(F.transform(repeated, lambda w: w["at"]))
+    places = F.sort_array(F.transform(repeated, lambda w: w["at"]))
     added = F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-REPEATED_WINDOW_WORDS).alias("last")),
                         lambda s, at: F.struct(
                             (s["n"] + F.least(at - s["last"], F.lit(REPEATED_WINDOW_WORDS))).alias("n"),
@@ -67,19 +67,22 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     # Each step is a column of its own, so that later steps read it instead of repeating it.
     hashed = (docs.withColumn("word_hashes", F.transform(_words(text), lambda w: F.xxhash64(w)))
               .withColumn("n_words", F.size("word_hashes").cast("long")))
-    windows = F.when(F.col("n_words") > step, F.array_sort(F.transform(
+    windows = F.transform(
         F.slice("word_hashes", F.lit(1), F.greatest(F.size("word_hashes") - step, F.lit(0))),
-        lambda w, i: F.struct(
-            F.xxhash64(w, *(F.get("word_hashes", i + k) for k in range(1, step + 1))).alias("hash"), i.alias("at")))))
+        lambda w, i: F.xxhash64(w, *(F.get("word_hashes", i + k) for k in range(1, step + 1))))
+    # Most texts repeat no window, and need no sorting to tell.
+    some = F.size(F.array_distinct("window_hashes")) < F.size("window_hashes")
+    placed = F.transform("window_hashes", lambda w, i: F.struct(w.alias("hash"), i.alias("at")))
     lines = F.filter(F.split(text, "\n"), lambda line: ~_without_words(line))
-    return (hashed.withColumn("windows", windows)
+    return (hashed.withColumn("window_hashes", windows)
+            .withColumn("windows", F.when(some, F.sort_array(placed)))
             .withColumn("n_repeat_words", F.coalesce(_repeated_words(F.col("windows")), F.lit(0)).cast("long"))
             .withColumn("line_hashes", F.transform(lines, lambda line: F.xxhash64(line)))
             .withColumn("n_dup_lines",
                         (F.size("line_hashes") - F.size(F.array_distinct("line_hashes"))).cast("long"))
             .withColumn("word_chars", F.length(F.translate(text, _WHITE_SPACE, "")).cast("long"))
             .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
-            .drop("word_hashes", "windows", "line_hashes"))
+            .drop("word_hashes", "window_hashes", "windows", "line_hashes"))
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -98,7 +101,7 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     seen = named.where("document is not null").select(
         "host", "document", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line")).distinct()
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("documents"))
-    frequent = counts.where(F.col("documents") >= MIN_LINE_DOCUMENTS)
+    frequent = stored(counts.where(F.col("documents") >= MIN_LINE_DOCUMENTS), "line-counts")
     hosts = frequent.where("line is null").select("host", F.col("documents").alias("all_documents"))
     return (frequent.where("line is not null").join(hosts, "host")
             .where(F.col("documents") >= MIN_LINE_SHARE * F.col("all_documents"))

@@ -28,6 +28,7 @@ from heatwatch.llm.components import component_roots
 from heatwatch.llm.storage import stored
 from heatwatch.llm.text_arrays import (BYTE_CODES, LOWER_ASCII, RangeHashes, flat_ranges, mix, slices,
                                        text_bytes, word_bounds)
+from heatwatch.session import chunk_count
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
@@ -35,6 +36,8 @@ BANDS = 50
 BAND_COORDINATES = 5
 COORDINATES = BANDS * BAND_COORDINATES
 MAX_DIFFERENT_BITS = 64
+# Sets of one band that are compared at once.
+BLOCK_SETS = 512
 
 _EMPTY = np.uint64(2**64 - 1)
 _ROUND_SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) << np.uint64(20))
@@ -146,7 +149,68 @@ def _can_be_similar() -> Column:
     """Whether the sizes and sketch bits of sets a and b allow the similarity."""
     different = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(4))
     sizes = F.expr(f"100 * least(a.size, b.size) >= {MIN_SIMILARITY_PERCENT} * greatest(a.size, b.size)")
-    return F.expr("a.id < b.id") & sizes & (different <= MAX_DIFFERENT_BITS)
+    return sizes & (different <= MAX_DIFFERENT_BITS)
+
+
+def _intersections(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two different sets, by products of presence matrices."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, places, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    columns = np.cumsum(shared) - 1
+    owner, columns = owner[shared[places]], columns[places][shared[places]]
+    order = np.argsort(columns, kind="stable")
+    owner, columns = owner[order], columns[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(columns, [first, first + 4096])
+        present = np.zeros((len(sets), 4096), np.float32)
+        present[owner[a:b], columns[a:b] - first] = 1
+        out += present @ present.T
+    return out
+
+
+def _joined(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join those sets, and only those, which similar pairs connect."""
+    both, sizes = _intersections(sets), np.array([len(s) for s in sets])
+    similar = 100 * both >= MIN_SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - both)
+    np.fill_diagonal(similar, True)
+    roots = np.arange(len(ids))
+    while True:
+        least = np.where(similar, roots[None, :], len(ids)).min(axis=1)
+        if (least == roots).all():
+            return ids[roots != np.arange(len(ids))], ids[roots[roots != np.arange(len(ids))]]
+        roots = least
+
+
+def _links_in_bands(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar members (band, id) of each band.
+
+    A band is compared in blocks: every two blocks meet in one task, which returns
+    only what connects their members, never their pairs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, sets = None, [], []
+        for part in slices(batches):
+            keys = zip(*(part.column(c).to_pylist() for c in ("band", "low", "high")), strict=True)
+            for new, doc_id, shingles in zip(keys, part.column("id").to_pylist(), shingle_sets(part.column("text")), strict=True):
+                if new != key and ids:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _joined(np.array(ids), sets)], ["a", "b"])
+                    ids, sets = [], []
+                key = new
+                ids.append(doc_id)
+                sets.append(shingles)
+        if ids:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _joined(np.array(ids), sets)], ["a", "b"])
+
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    placed = (members.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+              .join(texts, "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    keyed = placed.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "text")
+    return (keyed.repartition(chunk_count(docs.sparkSession), "band", "low", "high")
+            .sortWithinPartitions("band", "low", "high").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -168,22 +232,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # pairs as there are members, where comparing all members would need their square.
     leaders = placed.groupBy("band").agg(F.min("b").alias("a"), F.count("*").alias("members")).where("members > 1")
     shared = stored(placed.join(leaders.drop("members"), "band"), "near-duplicates-bands")
-    pairs = stored(shared.where(_can_be_similar()).select("a.id", F.col("b.id").alias("other")).distinct()
+    pairs = stored(shared.where("a.id < b.id").where(_can_be_similar()).select("a.id", F.col("b.id").alias("other")).distinct()
                    .toDF("a", "b"), "near-duplicates-pairs")
     links = stored(_similar(pairs, docs), "near-duplicates-links")
     roots = component_roots(links)
     # Classes of one band that are still in different groups may be linked with each
-    # other, though not with the band's least one.
+    # other, though not with the band's least one. Few have a partner that allows it.
     rooted = shared.join(roots, F.col("b.id") == F.col("node"), "left").select(
         "band", "b", F.coalesce("root", "b.id").alias("root"))
     split = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     rest = stored(rooted.join(split.select("band"), "band", "left_semi"), "near-duplicates-rest")
     other = rest.select("band", F.col("b").alias("a"), F.col("root").alias("other_root"))
-    more = other.join(rest, (other.band == rest.band) & (F.col("other_root") != F.col("root")) & _can_be_similar())
-    more = stored(more.select("a.id", F.col("b.id").alias("other")).distinct().toDF("a", "b")
-                  .join(pairs, ["a", "b"], "left_anti"), "near-duplicates-pairs")
-    links = stored(_similar(more, docs).union(roots.where("node != root").select(
-        F.col("root").alias("a"), F.col("node").alias("b"))), "near-duplicates-links")
+    open_members = stored(rest.join(
+        other, (other.band == rest.band) & (F.col("other_root") != F.col("root")) & _can_be_similar(), "left_semi")
+        .select("band", "b.id"), "near-duplicates-open")
+    links = stored(_links_in_bands(open_members, docs).union(roots.where("node != root").select("node", "root")),
+                   "near-duplicates-links")
     roots = component_roots(links)
     grouped = classes.join(roots, classes.id == roots.node, "left").select(
         "set_key", F.coalesce("root", "id").alias("component"))
