@@ -44,11 +44,12 @@ def profile_level_disagreements(readings: DataFrame) -> DataFrame:
     """Readings the two profiles label differently because one rounds first."""
     t = nan_to_null("temperature")
     rows = (readings.select("obs_seq", t.alias("temperature"))
-            .filter(F.col("temperature").isNotNull()).dropDuplicates(["obs_seq"]))
+            .filter(F.col("temperature").isNotNull()))
     labelled = rows.select(
         "obs_seq", "temperature", heat_level_full("temperature").alias("full_level"),
         heat_level_compact(round_half_up("temperature")).alias("compact_level"))
-    return labelled.filter(full_to_compact_level("full_level") != F.col("compact_level"))
+    return (labelled.filter(full_to_compact_level("full_level") != F.col("compact_level"))
+            .dropDuplicates(["obs_seq"]))
 
 
 def parse_reading_timestamps(readings: DataFrame) -> DataFrame:

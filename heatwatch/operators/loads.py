@@ -17,8 +17,8 @@ from heatwatch.schemas import HISTORY_COLUMNS
 
 
 def with_history_ids(cleaned: DataFrame, start_after: int = 0, tie: str = "obs_seq",
-                     loaded_at=None) -> DataFrame:
-    """Assign rising ids in load order and a load time; returns the 21 history columns.
+                     loaded_at=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Assign rising ids in load order and a load time; returns the 21 history columns, then ``keep``.
 
     Ids continue after ``start_after`` (the target's largest id). The
     numbering is a parallel ordered scan, never a single-task row_number.
@@ -28,7 +28,7 @@ def with_history_ids(cleaned: DataFrame, start_after: int = 0, tie: str = "obs_s
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     return ranked.select((F.col("_pos") + F.lit(start_after)).alias("id"),
                          *[c for c in HISTORY_COLUMNS if c not in ("id", "created_at")],
-                         stamp.alias("created_at"))
+                         stamp.alias("created_at"), *keep)
 
 
 def newest_run_rows(batch: DataFrame) -> DataFrame:
@@ -61,11 +61,14 @@ def replay_state(run_ids: DataFrame, staged: DataFrame) -> DataFrame:
                         F.col("provinces").cast("long").alias("provinces"), "newest")
 
 
-def stage_row_counts(classified: DataFrame, locations: DataFrame) -> DataFrame:
+def stage_row_counts(classified: DataFrame, locations: DataFrame, cleaned: DataFrame | None = None,
+                     loaded: DataFrame | None = None) -> DataFrame:
     """Rows per run at each stage: requested, accepted, staged, cleaned, loaded.
 
-    ``classified`` is the output of ``validate.classify``. Copies count once,
-    and every stage appears for every run, with zero counts.
+    ``classified`` is the output of ``validate.classify``. ``cleaned`` and ``loaded``
+    have a run_id for each row that came through those stages; without them, a load
+    is taken to keep every staged row. Copies count once, and every stage appears
+    for every run, with zero counts.
     """
     listed = locations.select("location_id", F.lit(1).alias("listed"))
     per_place = (classified.select("run_id", "location_id",
@@ -75,6 +78,12 @@ def stage_row_counts(classified: DataFrame, locations: DataFrame) -> DataFrame:
     per_run = per_place.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requested"), F.sum("ok").cast("long").alias("accepted"),
         F.sum(F.col("ok") * F.coalesce(F.col("listed"), F.lit(0))).cast("long").alias("staged"))
+    for name, rows in (("cleaned", cleaned), ("loaded", loaded)):
+        if rows is None:
+            per_run = per_run.withColumn(name, F.col("staged"))
+        else:
+            counted = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+            per_run = per_run.join(counted, "run_id", "left").fillna(0, [name])
     return per_run.select("run_id", F.expr(
         "stack(5, 'requested', requested, 'accepted', accepted, 'staged', staged, "
-        "'cleaned', staged, 'loaded', staged) AS (stage, n)"))
+        "'cleaned', cleaned, 'loaded', loaded) AS (stage, n)"))

@@ -71,13 +71,13 @@ def stage_readings(accepted: DataFrame, locations: DataFrame) -> DataFrame:
 
 def coordinate_mismatches(accepted: DataFrame, locations: DataFrame, tol: float = 0.001) -> DataFrame:
     """Accepted responses whose payload coordinates stray from the listed ones."""
-    joined = attach_location(accepted, locations).dropDuplicates(RESPONSE_KEY)
+    joined = attach_location(accepted, locations)
     lat = F.col(f"{PAYLOAD_COL}.coord.lat")
     lon = F.col(f"{PAYLOAD_COL}.coord.lon")
     off = (F.abs(lat - F.col("_req_lat")) > F.lit(tol)) | (F.abs(lon - F.col("_req_lon")) > F.lit(tol))
     return joined.filter(off).select(
         "run_id", "location_id", F.col("_req_lat").alias("req_lat"),
-        F.col("_req_lon").alias("req_lon"), lat.alias("lat"), lon.alias("lon"))
+        F.col("_req_lon").alias("req_lon"), lat.alias("lat"), lon.alias("lon")).dropDuplicates(RESPONSE_KEY)
 
 
 def location_directory(locations: DataFrame) -> DataFrame:

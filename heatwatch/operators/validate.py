@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType
 
 from heatwatch.schemas import PAYLOAD
 
@@ -24,9 +25,14 @@ RESPONSE_KEY = ["run_id", "location_id"]
 
 
 def parse_payload(body) -> Column:
-    """Parse a response body; text that is not JSON is kept in ``_corrupt``."""
+    """The JSON values in a response body: a list of one if the body is one valid object.
+
+    Read as an array, a body with text before or after its object, or with more than
+    one, is told apart from a valid one, which a parse of a single object doesn't do.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    return F.from_json(F.concat(F.lit("["), col, F.lit("]")), ArrayType(PAYLOAD),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def primary_condition() -> Column:
@@ -49,11 +55,7 @@ def required_values() -> list[Column]:
 
 def is_json_object() -> Column:
     """Body parses as a JSON object (a type mismatch inside still counts as an object)."""
-    p = F.col(PAYLOAD_COL)
-    looks_like_object = F.col("body").rlike(r"^\s*\{")
-    parsed_clean = p.isNotNull() & p["_corrupt"].isNull()
-    parsed_with_type_errors = p["_corrupt"].isNotNull() & F.json_object_keys("body").isNotNull()
-    return F.coalesce(looks_like_object & (parsed_clean | parsed_with_type_errors), F.lit(False))
+    return F.col(PAYLOAD_COL).isNotNull()
 
 
 def reject_reason() -> Column:
@@ -83,7 +85,9 @@ def classify(responses: DataFrame) -> DataFrame:
     """
     if "outcome" in responses.columns and PAYLOAD_COL in responses.columns:
         return responses
-    parsed = responses.select("*", F.explode(F.array(parse_payload("body"))).alias(PAYLOAD_COL))
+    parsed = responses.select("*", F.explode(F.array(parse_payload("body"))).alias("_values"))
+    only = F.when(F.size("_values") == 1, F.get("_values", 0))
+    parsed = parsed.withColumn(PAYLOAD_COL, only).drop("_values")
     with_reason = parsed.withColumn("reason", reject_reason())
     return with_reason.select(
         "*",

@@ -13,6 +13,7 @@ from heatwatch.operators import dashboard as ops
 from heatwatch.operators.latest import latest_per_location as latest_view, newest_first
 from heatwatch.operators.ordered import with_position
 from heatwatch.plans.tables import read_table
+from heatwatch.session import job_dir
 
 # DuckDB statement of the latest view, shared by the reference SQL below.
 LATEST_CTE = """
@@ -302,14 +303,9 @@ FROM latest HAVING count(*) > 0
 """
 
 
-def dashboard_outputs(history: DataFrame, locations: DataFrame,
+def dashboard_outputs(latest: DataFrame, locations: DataFrame,
                       threshold: float = 38.0) -> dict[str, DataFrame]:
-    """Everything one refresh shows, all derived from a single latest view.
-
-    The view is persisted so that the history table is scanned once per
-    refresh, however many outputs are read from it.
-    """
-    latest = latest_view(history).persist()
+    """Everything one refresh shows, all derived from a single latest view."""
     agg = latest.agg(
         F.count(F.lit(1)).alias("total"), F.max("timestamp").alias("last_sync"),
         *ops.extreme_aggregates(),
@@ -323,20 +319,28 @@ def dashboard_outputs(history: DataFrame, locations: DataFrame,
         F.col("_cool.temperature").alias("coolest_temperature"),
         "avg_humidity", "alerts")
     return {
-        "latest": latest,
         "summary": summary,
         "alerts": ops.extreme_heat_alerts(latest, threshold),
         "ranking": ops.temperature_ranking(latest),
         "map_points": ops.map_points(latest),
         "detail": ops.detail_table(latest),
-        "relative": ops.relative_temperature(latest),
     }
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary row of a refresh for the default selection (also when empty)."""
-    outputs = dashboard_outputs(_history(spark, data_dir), read_table(spark, data_dir, "locations"))
-    return outputs["summary"]
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One summary row of a refresh for the default selection (also when empty).
+
+    The latest view is written once under ``out_dir`` and everything else is read
+    from it: the ``summary`` returned, and the ``alerts``, ``ranking``,
+    ``map_points`` and ``detail`` tables beside it. Nothing stays cached, so the
+    next refresh sees rows that arrived meanwhile.
+    """
+    root = (out_dir or job_dir(spark, "dashboard")).rstrip("/")
+    latest_view(_history(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/latest")
+    outputs = dashboard_outputs(spark.read.parquet(f"{root}/latest"), read_table(spark, data_dir, "locations"))
+    for name, output in outputs.items():
+        output.write.mode("overwrite").parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/summary")
 
 
 DASHBOARD_REFRESH_SQL = f"""

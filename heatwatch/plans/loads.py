@@ -6,7 +6,7 @@ explicit paths to load into a long-lived table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from heatwatch.operators import loads as load_ops
 from heatwatch.operators import validate as val
@@ -63,8 +63,10 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     root = (out_dir or job_dir(spark, "hourly-etl")).rstrip("/")
     locations = read_table(spark, data_dir, "locations")
-    # Parsed once, shared by quarantine, staging and the run report.
-    responses = val.classify(read_table(spark, data_dir, "responses")).persist()
+    # Parsed once and written without bodies; quarantine, staging and the report read it.
+    val.classify(read_table(spark, data_dir, "responses")).drop("body").write.mode("overwrite").parquet(
+        f"{root}/classified")
+    responses = spark.read.parquet(f"{root}/classified")
 
     (val.rejected(responses).repartitionByRange("run_id", "location_id")
      .sortWithinPartitions("run_id", "location_id").write.mode("overwrite").parquet(f"{root}/quarantine"))
@@ -74,14 +76,17 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     history_path = f"{root}/history"
     ensure_table(spark, history_path, HISTORY)
-    rows = load_ops.with_history_ids(clean_full(staged), start_after=largest_id(spark, history_path),
-                                     tie="location_id")
-    append_history(spark, rows, history_path)
-    overwrite_snapshot(spark, load_ops.newest_run_rows(clean_compact(staged)), f"{root}/snapshot")
-    load_ops.stage_row_counts(responses, locations).write.mode("overwrite").parquet(
+    load_ops.with_history_ids(clean_full(staged), start_after=largest_id(spark, history_path), tie="location_id",
+                              keep=("run_id",)).write.mode("overwrite").parquet(f"{root}/cleaned")
+    cleaned = spark.read.parquet(f"{root}/cleaned")
+    append_history(spark, cleaned.drop("run_id"), history_path)
+    history = read_target(spark, history_path, HISTORY)
+    newest = cleaned.agg(F.max("run_id")).first()[0]
+    overwrite_snapshot(spark, clean_compact(staged.filter(F.col("run_id") == newest)), f"{root}/snapshot")
+    loaded = cleaned.select("id", "run_id").join(history.select("id"), "id", "left_semi")
+    load_ops.stage_row_counts(responses, locations, cleaned, loaded).write.mode("overwrite").parquet(
         f"{root}/run_report")
-    responses.unpersist()
-    return read_target(spark, history_path, HISTORY)
+    return history
 
 
 def replay_run_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,15 +17,15 @@ from heatwatch.schemas import HISTORY, RESPONSES, STAGED
 from heatwatch.session import job_dir
 from heatwatch.sources.staging import JSON_OPTIONS, read_json_batch
 from heatwatch.streaming import etl, live
-from heatwatch.streaming.sources import run_available, stream_parquet
+from heatwatch.streaming.sources import run_available, stream_table
 
 
 def _responses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, data_dir, RESPONSES, pattern="responses.parquet")
+    return stream_table(spark, data_dir, "responses", RESPONSES)
 
 
 def _history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, data_dir, HISTORY, pattern="history.parquet")
+    return stream_table(spark, data_dir, "history", HISTORY)
 
 
 def incremental_etl_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

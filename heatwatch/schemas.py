@@ -29,8 +29,7 @@ RESPONSES = T.StructType([
 ])
 
 # The JSON carried in a response body. Numbers are read as doubles so that a
-# fractional humidity such as 70.9 keeps its written value. ``_corrupt`` holds
-# the text of a body that is not a JSON object.
+# fractional humidity such as 70.9 keeps its written value.
 PAYLOAD = T.StructType([
     T.StructField("coord", T.StructType([
         T.StructField("lat", T.DoubleType()),
@@ -55,7 +54,6 @@ PAYLOAD = T.StructType([
     T.StructField("clouds", T.StructType([T.StructField("all", T.DoubleType())])),
     T.StructField("visibility", T.DoubleType()),
     T.StructField("message", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 _RAW_FIELDS = [

@@ -63,10 +63,9 @@ def read_json_batch(spark: SparkSession, path: str, schema: StructType = STAGED,
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read staged records and let Spark infer the types from the records.
+def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read staged records and let Spark infer the types from all of them.
 
-    Integers and decimals in one field widen to double. A sampling ratio
-    below 1 bounds the inference pass on large folders.
+    Integers and decimals in one field widen to double.
     """
-    return spark.read.option("samplingRatio", sampling_ratio).json(path)
+    return spark.read.json(path)

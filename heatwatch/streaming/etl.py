@@ -2,11 +2,10 @@
 
 Every micro-batch is validated, staged, cleaned and loaded in
 ``foreachBatch``. The history table itself is the de-duplication state:
-history, staging and quarantine are partitioned by micro-batch, with rows
-sorted by run_id inside each file; a batch skips the (run_id, location_id)
-keys that earlier batches already loaded (row-group statistics on run_id let
-the scan skip runs the batch does not touch), and it replaces only its own
-partition. So:
+history, staging and quarantine are partitioned by micro-batch, and history by
+ranges of run_id as well. A batch skips the (run_id, location_id) keys that
+earlier batches already loaded, for which it opens only the folders of its own
+runs, and it replaces only its own partitions. So:
 
 * a copy landing in a later batch adds nothing;
 * replaying a micro-batch after a failure rewrites the same partitions with
@@ -30,8 +29,8 @@ from heatwatch.sources.targets import overwrite_snapshot
 from heatwatch.streaming.sources import run_available
 
 KEY = ["run_id", "location_id"]
-# Up to this many run ids touched by a micro-batch are listed in a filter.
-MAX_LISTED_RUNS = 1000
+# History folders hold this many consecutive run ids each.
+RUNS_PER_FOLDER = 100
 
 
 class EtlTargets:
@@ -64,6 +63,12 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt
         writer.parquet(path)
 
 
+def loaded_keys(history: DataFrame, low: int | None, high: int | None) -> DataFrame:
+    """Keys of loaded rows from run ``low`` to run ``high``; opens only the folders of those runs."""
+    folders = F.col("run_folder").between(F.floor(F.lit(low) / RUNS_PER_FOLDER), F.floor(F.lit(high) / RUNS_PER_FOLDER))
+    return history.filter(folders & F.col("run_id").between(low, high)).select(*KEY)
+
+
 class EtlBatch:
     """``foreachBatch`` handler: validate, quarantine, stage, clean, load."""
 
@@ -76,15 +81,8 @@ class EtlBatch:
         if not path_exists(spark, self.targets.history):
             return staged
         earlier = spark.read.parquet(self.targets.history).filter(F.col("batch_id") < batch_id)
-        runs = staged.select("run_id").distinct()
-        touched = [r["run_id"] for r in runs.limit(MAX_LISTED_RUNS + 1).collect()]
-        if len(touched) <= MAX_LISTED_RUNS:
-            # A short list prunes row groups through their run_id statistics.
-            loaded = earlier.filter(F.col("run_id").isin(touched))
-        else:
-            # A backfill touching many runs matches them with a join instead.
-            loaded = earlier.join(runs, "run_id", "left_semi")
-        return staged.join(loaded.select(*KEY), KEY, "left_anti")
+        low, high = staged.agg(F.min("run_id"), F.max("run_id")).first()
+        return staged.join(loaded_keys(earlier, low, high), KEY, "left_anti")
 
     def _refresh_snapshot(self, new_rows: DataFrame, batch_id: int) -> None:
         spark = new_rows.sparkSession
@@ -120,7 +118,8 @@ class EtlBatch:
                     return
                 _overwrite_partitions(staged, self.targets.staging, ["batch_id"], fmt="json", sort_by=KEY)
                 cleaned = clean_full(staged, keep=("run_id", "location_id", "batch_id"))
-                _overwrite_partitions(cleaned, self.targets.history, ["batch_id"], sort_by=KEY)
+                cleaned = cleaned.withColumn("run_folder", F.floor(F.col("run_id") / RUNS_PER_FOLDER))
+                _overwrite_partitions(cleaned, self.targets.history, ["batch_id", "run_folder"], sort_by=KEY)
                 self._refresh_snapshot(staged, batch_id)
             finally:
                 staged.unpersist()

@@ -6,7 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from heatwatch.operators.clean import clean_compact
-from heatwatch.operators.loads import newest_run_rows, with_history_ids
+from heatwatch.operators import validate as val
+from heatwatch.operators.loads import newest_run_rows, stage_row_counts, with_history_ids
+from heatwatch.operators.stage import stage_readings
 from heatwatch.plans import cleaning, ingest, loads
 from heatwatch.plans.tables import read_table
 from heatwatch.schemas import HISTORY_COLUMNS, SNAPSHOT
@@ -109,3 +111,25 @@ def test_clean_staging_files_are_hottest_first(spark, data_root):
             rows = [json.loads(line) for line in handle]
         keys = [(r["temperature"] is None, -(r["temperature"] or 0), r["obs_seq"]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_hourly_run_reports_rejects_and_loaded_rows(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="hourly-report-")
+    history = loads.hourly_etl_run(spark, data_dir, out)
+    rejected = ingest.rejected_responses(spark, data_dir)
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).select(rejected.columns)
+    assert spark_rows(quarantine) == spark_rows(rejected)
+    report = spark.read.parquet(os.path.join(out, "run_report"))
+    assert spark_rows(report) == spark_rows(loads.stage_row_counts(spark, data_dir))
+    assert report.filter("stage = 'loaded'").agg(F.sum("n")).first()[0] == history.count()
+
+
+def test_loaded_counts_follow_lost_rows(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    responses, locations = (read_table(spark, data_dir, t) for t in ("responses", "locations"))
+    classified = val.classify(responses)
+    rows = stage_readings(val.accepted_rows(classified), locations)
+    counts = stage_row_counts(classified, locations, rows, rows.filter("location_id % 2 = 0"))
+    totals = {r.stage: r.n for r in counts.groupBy("stage").agg(F.sum("n").alias("n")).collect()}
+    assert 0 < totals["loaded"] < totals["cleaned"] == totals["staged"]

@@ -10,6 +10,7 @@ from heatwatch.operators import validate as val
 from heatwatch.operators.clean import clean_full
 from heatwatch.operators.latest import latest_per_location
 from heatwatch.operators.stage import stage_readings
+from heatwatch.plans import streams
 from heatwatch.plans.tables import read_table
 from heatwatch.schemas import FULL_COLUMNS, HISTORY, RESPONSES
 from heatwatch.streaming import etl, live
@@ -32,9 +33,9 @@ def _batch_history(spark, data_dir):
     return clean_full(staged, keep=("run_id", "location_id")).select("run_id", "location_id", *FULL_COLUMNS)
 
 
-@pytest.mark.parametrize("listed_runs", [1000, 1])
-def test_etl_stream_restart_copies_and_replay(spark, data_root, monkeypatch, listed_runs):
-    monkeypatch.setattr(etl, "MAX_LISTED_RUNS", listed_runs)
+@pytest.mark.parametrize("runs_per_folder", [100, 1])
+def test_etl_stream_restart_copies_and_replay(spark, data_root, monkeypatch, runs_per_folder):
+    monkeypatch.setattr(etl, "RUNS_PER_FOLDER", runs_per_folder)
     data_dir = os.path.join(data_root, "sf0.001")
     responses = read_table(spark, data_dir, "responses")
     locations = read_table(spark, data_dir, "locations")
@@ -117,3 +118,29 @@ def test_alerts_clear_when_a_newer_reading_is_cooler(spark):
         live.run_complete(live.live_latest(stream), live.publish_alerts(alerts), os.path.join(scratch, "ck"))
         current = [r.province for r in spark.read.parquet(alerts).collect()]
         assert current == (["A"] if i == 0 else [])
+
+
+@pytest.mark.parametrize("table,job", [
+    ("history", streams.live_latest_stream), ("history", streams.live_heat_alerts_stream),
+    ("responses", streams.stream_reject_counts), ("responses", streams.stream_ingest_coverage),
+    ("responses", streams.stream_stage_readings), ("responses", streams.incremental_etl_stream)])
+def test_streams_read_tables_of_many_files(spark, data_root, table, job):
+    data_dir = os.path.join(data_root, "sf0.001")
+    parts = tempfile.mkdtemp(prefix="many-files-")
+    read_table(spark, data_dir, "locations").write.parquet(os.path.join(parts, "locations.parquet"))
+    spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")).repartition(3).write.parquet(
+        os.path.join(parts, f"{table}.parquet"))
+    want = normalize(job(spark, data_dir).collect())
+    assert len(want) > 0
+    assert normalize(job(spark, parts).collect()) == want
+
+
+def test_history_lookup_opens_only_folders_of_its_runs(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-folders-"), "history")
+    rows = spark.range(1000).selectExpr("id AS run_id", "1L AS location_id", "floor(id / 100) AS run_folder")
+    rows.write.partitionBy("run_folder").parquet(folder)
+    keys = etl.loaded_keys(spark.read.parquet(folder), 250, 260)
+    assert keys.count() == 11
+    assert len(keys.inputFiles()) >= 1
+    assert {r[0] for r in keys.selectExpr("input_file_name()").distinct().collect()} <= set(
+        spark.read.parquet(folder).filter("run_folder = 2").inputFiles())

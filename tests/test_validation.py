@@ -83,3 +83,15 @@ def test_flatten_defaults_and_first_weather(spark):
     assert (staged[1].wind_deg, staged[1].visibility) == (0.0, 0.0)
     assert staged[2].weather_main == "Rain"
     assert staged[0].timestamp == dt.datetime(2025, 3, 1, 7, 0, 5)
+
+
+def test_bodies_that_are_not_one_json_object(spark):
+    # Made-up bodies: each differs from a valid one in a way that lenient parsers accept.
+    valid = ('{"coord":{"lat":1,"lon":2},"main":{"temp":3.5,"feels_like":3,"temp_min":3,"temp_max":4,"humidity":7,'
+             '"pressure":9},"weather":[{"main":"Cloud","description":"cloudy"}],"wind":{"speed":1},"clouds":{"all":2}}')
+    bodies = [valid, f" {valid}\n", f"{valid} xx", valid + valid, f"{valid},{valid}", valid.replace('"', "'"),
+              valid.replace("3.5", "NaN")]
+    rows = spark.createDataFrame([(i, 1, 200, b, None) for i, b in enumerate(bodies)],
+                                 "run_id long, location_id long, status int, body string, error string")
+    reasons = {r.run_id: r.reason for r in val.classify(rows).collect()}
+    assert [reasons[i] for i in range(len(bodies))] == [None, None] + ["malformed_json"] * 5
