@@ -34,8 +34,8 @@ def _words(text: Column) -> Column:
 
 
 def _normalised(line: Column) -> Column:
-    """A line without case, white space and digits."""
-    return F.translate(F.lower(line), _WHITE_SPACE + "0123456789", "")
+    """A line without case and white space."""
+    return F.translate(F.lower(line), _WHITE_SPACE, "")
 
 
 def _without_words(text: Column) -> Column:
