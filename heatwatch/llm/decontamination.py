@@ -94,7 +94,7 @@ def latent_basis(items: DataFrame, place: np.ndarray, weights: np.ndarray, rank:
                 np.add.at(total, known, mapped[row] * weights[known, None])
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
 
-        parts = items.select("text").repartition(SVD_TASKS, F.xxhash64("text")).mapInArrow(run, "total binary").collect()
+        parts = items.select("text").coalesce(SVD_TASKS).mapInArrow(run, "total binary").collect()
         return sum(np.frombuffer(p.total, np.float32).reshape(basis.shape).astype(np.float64) for p in parts)
 
     basis = np.random.default_rng(7).standard_normal((size, rank))
