@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from heatwatch.llm.storage import stored
 
@@ -43,33 +42,50 @@ def archive_records(pages: DataFrame) -> DataFrame:
                         F.col("page_id").cast("long").alias("page_id"), _record(F.col("url"), F.col("html")).alias("record"))
 
 
-def merkle_nodes(records: DataFrame) -> DataFrame:
-    """(level, archive, place, page_id, bytes, hash) for every node of the archives' trees.
+def merkle_tree(records: DataFrame) -> list[DataFrame]:
+    """The nodes of all archives' trees, a stored table for each level, from the lowest to the roots.
 
-    Level 0 has the records; a place that several records share is one leaf over
-    all of them. The single node of the highest level is an archive's root.
+    Each has (archive, place, page_id, bytes, hash, below), where ``below`` lists the up to
+    16 nodes or records under a node in order. A place that several records share is one
+    leaf; its hash sums up theirs, so neither their order nor their number matters to a task.
     """
     # Records stay where they are: only their hashes and sizes are shuffled.
     leaves = records.select("archive", "place", "page_id", F.octet_length("record").cast("long").alias("bytes"),
                             F.sha2("record", 256).alias("hash"))
-    own = F.array_sort(F.collect_list(F.struct("hash", "bytes")))
-    nodes = stored(leaves.groupBy("archive", "place").agg(
-        F.min("page_id").alias("page_id"), F.sum("bytes").alias("bytes"), own.alias("own")).select(
-        F.lit(0).alias("level"), "archive", "place", "page_id", "bytes",
-        F.when(F.size("own") == 1, F.col("own")[0]["hash"]).otherwise(
-            F.sha2(F.array_join("own.hash", ""), 256)).alias("hash")), "archive-leaves")
-    tree = level = nodes
+    parts = [F.sum(F.conv(F.substring("hash", 1 + at, 16), 16, 10).cast("decimal(20,0)")) for at in range(0, 64, 16)]
+    level = leaves.groupBy("archive", "place").agg(
+        F.min("page_id").alias("page_id"), F.sum("bytes").alias("bytes"),
+        F.when(F.count("*") == 1, F.min("hash")).otherwise(F.sha2(F.concat_ws(":", F.count("*"), *parts), 256)).alias("hash"))
+    tree = []
     for number in range(1, LEVELS + 1):
-        below = F.array_sort(F.collect_list(F.struct("place", "bytes", "hash")))
-        level = level.groupBy("archive", F.floor(F.col("place") / FAN_OUT).alias("place")).agg(
-            F.sum("bytes").alias("bytes"), below.alias("below")).select(
-            F.lit(number).alias("level"), "archive", "place", F.lit(None).cast("long").alias("page_id"), "bytes",
-            F.sha2(F.array_join(F.transform("below", lambda n: F.concat_ws(":", n["place"], n["bytes"], n["hash"])), "\n"),
-                   256).alias("hash"))
-        tree = tree.union(level)
+        below = F.array_sort(F.collect_list(F.struct("place", "page_id", "bytes", "hash")))
+        listed = F.transform("below", lambda n: F.concat_ws(":", n["place"], n["bytes"], n["hash"]))
+        level = stored(level.groupBy("archive", F.floor(F.col("place") / FAN_OUT).alias("place")).agg(
+            F.min("page_id").alias("page_id"), F.sum("bytes").alias("bytes"), below.alias("below")).withColumn(
+            "hash", F.sha2(F.array_join(listed, "\n"), 256)), f"archive-level-{number}")
+        tree.append(level)
     return tree
 
 
+def _differing_below(nodes: DataFrame) -> DataFrame:
+    """(archive, place, start, expected, found): what differs below nodes that hold both replicas' lists."""
+
+    def at(side: str, place: Column) -> Column:
+        return F.get(F.filter(side, lambda n: n["place"] == place), F.lit(0))
+
+    def bytes_before(place: Column) -> Column:
+        return F.aggregate(F.filter("expected", lambda n: n["place"] < place),
+                           F.lit(0).cast("long"), lambda total, n: total + n["bytes"])
+
+    places = F.array_distinct(F.concat(*(F.coalesce(F.col(f"{side}.place"), F.array().cast("array<bigint>"))
+                                         for side in ("expected", "found"))))
+    pairs = F.transform(places, lambda place: F.struct(
+        place.alias("place"), (F.col("start") + bytes_before(place)).alias("start"),
+        at("expected", place).alias("expected"), at("found", place).alias("found")))
+    return nodes.select("archive", F.explode(pairs).alias("pair")).select("archive", "pair.*").where(
+        ~F.col("expected.hash").eqNullSafe(F.col("found.hash")))
+
+
 def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
     """Locate every record in which two replicas of the same archives differ.
 
@@ -79,26 +95,20 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
     ``missing`` or ``unexpected``. A record that the first replica lacks has no range
     and no expected hash. Equal replicas give no rows, and so do two empty ones.
     """
-    expected = stored(merkle_nodes(records), "archive-tree")
-    found = stored(merkle_nodes(replica), "archive-tree")
-    suspects = None
-    for level in range(LEVELS, -1, -1):
-        sides = []
-        for tree, side in ((expected, "expected"), (found, "found")):
-            nodes = tree.where(F.col("level") == level)
-            if suspects is not None:
-                nodes = nodes.withColumn("parent", F.floor(F.col("place") / FAN_OUT)).join(
-                    suspects, ["archive", "parent"], "left_semi")
-            sides.append(nodes.select("archive", "place", F.col("page_id").alias(f"{side}_id"),
-                                      F.col("hash").alias(f"{side}_hash")))
-        differing = sides[0].join(sides[1], ["archive", "place"], "full").where(
-            ~F.col("expected_hash").eqNullSafe(F.col("found_hash")))
-        suspects = differing.select("archive", F.col("place").alias("parent"))
-    order = Window.partitionBy("archive").orderBy("place")
-    ranges = expected.where("level = 0").join(differing.select("archive").distinct(), "archive", "left_semi").select(
-        "archive", "place", "bytes", F.sum("bytes").over(order).alias("stop"))
-    return differing.join(ranges, ["archive", "place"], "left").select(
-        "archive", "place", F.coalesce("expected_id", "found_id").alias("page_id"),
-        (F.col("stop") - F.col("bytes")).alias("start"), "stop", "expected_hash", "found_hash",
-        F.when(F.col("found_hash").isNull(), "missing").when(F.col("expected_hash").isNull(), "unexpected")
+    levels = list(zip(merkle_tree(records), merkle_tree(replica), strict=True))
+    roots = [tree.select("archive", F.col("hash").alias(f"{side}_hash"), F.col("below").alias(side))
+             for tree, side in zip(levels.pop(), ("expected", "found"), strict=True)]
+    differing = _differing_below(roots[0].join(roots[1], "archive", "full").where(
+        ~F.col("expected_hash").eqNullSafe(F.col("found_hash"))).withColumn("start", F.lit(0).cast("long")))
+    for level in reversed(levels):
+        branches = differing.select("archive", "place", "start")
+        for tree, side in zip(level, ("expected", "found"), strict=True):
+            branches = branches.join(tree.select("archive", "place", F.col("below").alias(side)), ["archive", "place"], "left")
+        differing = _differing_below(branches)
+    start = F.when(F.col("expected").isNotNull(), F.col("start"))
+    return differing.select(
+        "archive", "place", F.coalesce("expected.page_id", "found.page_id").alias("page_id"),
+        start.alias("start"), (start + F.col("expected.bytes")).alias("stop"),
+        F.col("expected.hash").alias("expected_hash"), F.col("found.hash").alias("found_hash"),
+        F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "unexpected")
         .otherwise("changed").alias("problem"))
