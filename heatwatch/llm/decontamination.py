@@ -133,7 +133,7 @@ class Benchmark:
     place: np.ndarray
     weights: np.ndarray
     unknown_weight: float
-    basis: np.ndarray
+    weighted: np.ndarray
     vectors: np.ndarray
 
 
@@ -150,11 +150,12 @@ def index_benchmark(benchmark: DataFrame, docs: DataFrame) -> Benchmark:
     total = docs.count()
     weights = np.log((total + 1) / (document_frequencies(docs, terms) + 1))
     basis = latent_basis(items, place, weights) if len(rows) else np.zeros((0, 0), np.float32)
+    weighted = np.vstack([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
     vectors = np.zeros((len(rows), basis.shape[1]), np.float32)
-    np.add.at(vectors, np.repeat(np.arange(len(rows)), np.diff(words)), basis[place[found]] * weights[place[found], None])
+    np.add.at(vectors, np.repeat(np.arange(len(rows)), np.diff(words)), weighted[place[found]])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return Benchmark([r.item_id for r in rows], [r.text.lower().split() for r in rows], [_answer(r.text) for r in rows],
-                     place, weights.astype(np.float32), float(np.log(total + 1)), basis, vectors)
+                     place, weights.astype(np.float32), float(np.log(total + 1)), weighted, vectors)
 
 
 def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -168,20 +169,21 @@ def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> tu
     weight = np.where(known >= 0, index.weights[known], index.unknown_weight)
     total = np.bincount(step, weight * weight, first[-1])
     inside = np.bincount(step, np.where(known >= 0, weight * weight, 0), first[-1])
-    # Terms that nearly every document has weigh next to nothing.
-    used = np.flatnonzero((known >= 0) & (weight > 0.1))
-    steps = np.zeros((first[-1] + PASSAGE_STEPS, index.basis.shape[1]), np.float32)
-    if len(used):
-        cuts = np.flatnonzero(np.append(True, step[used][1:] != step[used][:-1]))
-        steps[step[used][cuts]] = np.add.reduceat(index.basis[known[used]] * weight[used, None].astype(np.float32), cuts)
-    passages = steps[:-PASSAGE_STEPS].copy()
+    # One column for each word of a step; words that the benchmark lacks add the last row, which is zero.
+    nothing = len(index.weighted) - 1
+    terms = np.full((first[-1], STEP_WORDS), nothing, np.int32)
+    terms[step, (np.arange(len(found)) - words[row]) % STEP_WORDS] = np.where(known >= 0, known, nothing)
+    steps = index.weighted[terms[:, 0]]
+    for column in range(1, STEP_WORDS):
+        steps += index.weighted[terms[:, column]]
     owner = np.repeat(np.arange(len(n_words)), n_steps)
+    passages, passage_total, passage_inside = steps.copy(), total.copy(), inside.copy()
     for i in range(1, PASSAGE_STEPS):
         same = np.flatnonzero(owner[i:] == owner[:-i])
         passages[same] += steps[same + i]
-        for sums in (total, inside):
-            sums[same] += np.bincount(step, (weight * weight) * ((known >= 0) if sums is inside else 1), first[-1])[same + i]
-    likely = np.flatnonzero(inside >= MIN_KNOWN_WEIGHT * total)
+        passage_total[same] += total[same + i]
+        passage_inside[same] += inside[same + i]
+    likely = np.flatnonzero(passage_inside >= MIN_KNOWN_WEIGHT * passage_total)
     near = passages[likely]
     near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
     hits = []
