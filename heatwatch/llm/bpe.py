@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heatwatch.llm.text_arrays import BYTE_CODES, RangeHashes, slices, text_bytes
+from heatwatch.llm.text_arrays import BYTE_CODES, RangeHashes, flat_ranges, slices, text_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LONG_PIECE_CHARS = 2048
 MAX_CACHED_PIECES = 1_000_000
 PIECES_PER_CALL = 20_000
+# Text that a task splits at once; the arrays for it take about 100 times as much memory.
+ENCODE_BYTES = 1 << 20
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _UNSEEN = range(5)
 
@@ -159,47 +161,54 @@ class PieceCodec:
         if known.all():
             return at
         new = np.flatnonzero(~known)
-        encoded = self._encode_pieces([data[starts[i]:ends[i]].tobytes() for i in new])
-        counts = np.array([len(ids) for ids in encoded], np.int64)
-        places = len(self._tokens) + np.cumsum(counts) - counts
-        self._tokens = np.concatenate([self._tokens, *encoded]).astype(np.int32)
+        tokens, places, counts = self._encode_pieces(data, starts[new], ends[new])
+        places += len(self._tokens)
+        self._tokens = np.concatenate([self._tokens, tokens])
         self._at = np.insert(self._at, at[new], places)
         self._counts = np.insert(self._counts, at[new], counts)
         self._keys = np.insert(self._keys, at[new], keys[new])
         return np.searchsorted(self._keys, keys)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Ids of each distinct piece. Pieces that begin with a space are encoded as one text."""
-        out: list[np.ndarray | None] = [None] * len(pieces)
-        spaced, alone = [], []
-        for i, piece in enumerate(pieces):
-            if piece in self._special:
-                out[i] = np.array([self._special[piece]])
-            elif len(piece) > LONG_PIECE_CHARS:
-                out[i] = np.array(self.encode_unsplit(piece.decode()))
-            elif len(piece) > 1 and piece[0] == 32 and piece[1] > 32 and piece[1] < 127:
-                spaced.append(i)
-            else:
-                alone.append(i)
+    def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids of distinct pieces, and where each piece's ids start and how many they are.
+
+        Pieces that begin with a space are encoded as one text, since such a space always starts a piece.
+        """
+        sizes = ends - starts
+        second = data[np.minimum(starts + 1, len(data) - 1)]
+        together = (sizes > 1) & (sizes <= LONG_PIECE_CHARS) & (data[starts] == 32) & (second > 32) & (second < 127)
+        places, counts = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        tokens, held = [], 0
+        spaced = np.flatnonzero(together)
         for first in range(0, len(spaced), PIECES_PER_CALL):
             part = spaced[first:first + PIECES_PER_CALL]
-            ids = np.array(self._ids(b"".join(pieces[i] for i in part).decode()))
-            piece_ends = np.cumsum([len(pieces[i]) for i in part])
-            cuts = np.searchsorted(np.cumsum(self._token_sizes[ids]), piece_ends) + 1
-            for i, tokens in zip(part, np.split(ids, cuts[:-1]), strict=True):
-                out[i] = tokens
-        encoded = self._tokenizer.encode_batch([pieces[i].decode() for i in alone], add_special_tokens=False)
-        for i, encoding in zip(alone, encoded, strict=True):
-            out[i] = np.array(encoding.ids)
-        return out
+            _, at = flat_ranges(starts[part], sizes[part])
+            ids = np.array(self._ids(data[at].tobytes().decode()), np.int32)
+            stops = np.searchsorted(np.cumsum(self._token_sizes[ids]), np.cumsum(sizes[part])) + 1
+            counts[part] = np.diff(stops, prepend=0)
+            places[part] = held + stops - counts[part]
+            tokens.append(ids)
+            held += len(ids)
+        alone = np.flatnonzero(~together)
+        encoded = self._encode_alone([data[starts[i]:ends[i]].tobytes() for i in alone])
+        counts[alone] = [len(ids) for ids in encoded]
+        places[alone] = held + np.cumsum(counts[alone]) - counts[alone]
+        return np.concatenate([*tokens, *encoded]).astype(np.int32), places, counts
+
+    def _encode_alone(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of each piece on its own: special tokens, long pieces and the short rest."""
+        short = [p for p in pieces if p not in self._special and len(p) <= LONG_PIECE_CHARS]
+        encoded = iter(self._tokenizer.encode_batch_fast([p.decode() for p in short], add_special_tokens=False))
+        return [[self._special[p]] if p in self._special
+                else self.encode_unsplit(p.decode()) if len(p) > LONG_PIECE_CHARS else next(encoded).ids for p in pieces]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode_unsplit(self, piece: str, leaf_chars: int = LONG_PIECE_CHARS // 2) -> list[int]:
         """Ids of one long piece: leaves are encoded side by side, then joined pair by pair."""
         leaves = [piece[i:i + leaf_chars] for i in range(0, len(piece), leaf_chars)]
-        parts = [e.ids for e in self._tokenizer.encode_batch(leaves, add_special_tokens=False)]
+        parts = [e.ids for e in self._tokenizer.encode_batch_fast(leaves, add_special_tokens=False)]
         while len(parts) > 1:
             pairs = [self._join(a, b) for a, b in zip(parts[::2], parts[1::2], strict=False)]
             parts = pairs + parts[len(pairs) * 2:]
@@ -243,7 +252,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(tokenizer_path)
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=ENCODE_BYTES):
             ids, offsets = pieces.encode(*text_bytes(part.column("text")))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "token_ids"])

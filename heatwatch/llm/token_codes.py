@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatwatch.llm.bpe import codec, default_tokenizer
+from heatwatch.llm.bpe import ENCODE_BYTES, codec, default_tokenizer
 from heatwatch.llm.text_arrays import slices, text_bytes
 from heatwatch.session import chunk_count, job_dir
 
@@ -117,7 +117,7 @@ def write_token_pages(docs: DataFrame, path: str, tokenizer_path: str) -> None:
         pieces, part = codec(tokenizer_path), TaskContext.get().partitionId()
         page = start = held = 0
         doc_ids, lengths, ids = [], [], []
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=ENCODE_BYTES):
             tokens, offsets = pieces.encode(*text_bytes(batch.column("text")))
             ends = offsets[1:]
             ids.append(np.insert(tokens, ends, END_OF_DOCUMENT))
