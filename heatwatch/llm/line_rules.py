@@ -16,7 +16,7 @@ from heatwatch.llm.storage import stored
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEATED_WINDOW_WORDS = 3
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]+"
 
 # A line goes if at least this many documents of its host have it, and this share of them.
 MIN_LINE_DOCUMENTS = 10
@@ -24,22 +24,26 @@ MIN_LINE_SHARE = 0.05
 # A document is depleted if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.5
 
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
+# As a pattern: Java's \s is the ASCII white space and no more.
+_WHITE_SPACE = r"\s+"
 
 
 def _words(text: Column) -> Column:
     """The runs of characters without ASCII white space."""
-    spaced = F.translate(text, _WHITE_SPACE, " " * len(_WHITE_SPACE))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(text, _WHITE_SPACE), "")
+
+
+def _without(text: Column, pattern: str) -> Column:
+    return F.regexp_replace(text, pattern, "")
 
 
 def _normalised(line: Column) -> Column:
     """A line without case and white space."""
-    return F.translate(F.lower(line), _WHITE_SPACE, "")
+    return _without(F.lower(line), _WHITE_SPACE)
 
 
 def _without_words(text: Column) -> Column:
-    return F.translate(text, _WHITE_SPACE, "") == ""
+    return F.ltrim(text, F.lit(" \t\n\x0b\x0c\r")) == ""
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -80,8 +84,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
             .withColumn("line_hashes", F.transform(lines, lambda line: F.xxhash64(line)))
             .withColumn("n_dup_lines",
                         (F.size("line_hashes") - F.size(F.array_distinct("line_hashes"))).cast("long"))
-            .withColumn("word_chars", F.length(F.translate(text, _WHITE_SPACE, "")).cast("long"))
-            .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
+            .withColumn("word_chars", F.length(_without(text, _WHITE_SPACE)).cast("long"))
+            .withColumn("n_symbols", (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"))
             .drop("word_hashes", "window_hashes", "windows", "line_hashes"))
 
 
