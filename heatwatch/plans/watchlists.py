@@ -69,8 +69,10 @@ SELECT watchlist_id, province, temperature, "timestamp" FROM sel WHERE temperatu
 
 
 def watchlist_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest, watchlists = _inputs(spark, data_dir)
-    return ops.watchlist_node_counts(latest, watchlists, read_table(spark, data_dir, "locations"))
+    # The latest view has one row for each province, a missing one included; counts need no more of it.
+    provinces = read_table(spark, data_dir, "history").select("province").distinct()
+    return ops.watchlist_node_counts(provinces, read_table(spark, data_dir, "watchlists"),
+                                     read_table(spark, data_dir, "locations"))
 
 
 WATCHLIST_NODE_COUNTS_SQL = f"""
