@@ -92,18 +92,17 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """(host, lines): hashes of the normalised lines that too many documents of a host share.
 
-    Documents are told apart by the least hash among their words, so copies of one
-    text count once, exact or lightly edited, and its own lines stay. A host's list is
-    short by construction: each of its lines fills a fixed share of the host's documents.
+    Documents are told apart by their whole text, so exact copies count once and their
+    own lines stay. A host's list is short by construction: each of its lines fills a
+    fixed share of the host's documents.
     """
-    text = F.coalesce("text", F.lit(""))
-    named = docs.select(
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.array_min(F.transform(_words(text), lambda w: F.xxhash64(w))).alias("document"),
-        F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(_normalised(line)))).alias("lines"))
+    lines = F.filter(F.split("text", "\n"), lambda line: ~_without_words(line))
+    # Copies are dropped while each document is one row, before its lines become rows.
+    named = docs.where(~_without_words(F.col("text"))).groupBy(
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("document")).agg(
+        F.first(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(_normalised(line))))).alias("lines"))
     # The row for the whole host, under a null line, counts its documents.
-    seen = named.where("document is not null").select(
-        "host", "document", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line")).distinct()
+    seen = named.select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("documents"))
     frequent = stored(counts.where(F.col("documents") >= MIN_LINE_DOCUMENTS), "line-counts")
     hosts = frequent.where("line is null").select("host", F.col("documents").alias("all_documents"))

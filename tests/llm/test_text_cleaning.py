@@ -113,6 +113,15 @@ def test_common_lines_go_and_copies_stay(spark):
     assert not got[99].kept
 
 
+def test_pages_of_one_template_count_each(spark):
+    """Made-up host whose pages are a long template and a few words of their own."""
+    template = _text(21, 30) + "\n" + _text(22, 30)
+    rows = [(i, f"{template}\npage {i} of many", "host") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {(r.text, r.kept) for r in line_rules.apply_line_rules(docs).collect()} == {
+        (f"page {i} of many", False) for i in range(20)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
