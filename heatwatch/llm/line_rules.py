@@ -21,6 +21,8 @@ SYMBOLS = "[#*$%&|<>]+"
 # A line goes if at least this many documents of its host have it, and this share of them.
 MIN_LINE_DOCUMENTS = 10
 MIN_LINE_SHARE = 0.05
+# On so many documents it goes whatever its share, as a section's footer on a large host.
+COMMON_LINE_DOCUMENTS = 100
 # A document is depleted if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.5
 
@@ -89,33 +91,38 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
             .drop("word_hashes", "window_hashes", "windows", "line_hashes"))
 
 
+def _host(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """(host, lines): hashes of the normalised lines that too many documents of a host share.
+    """(host, document, common): which lines of a document too many others of its host share.
 
-    Documents are told apart by their whole text, so exact copies count once and their
-    own lines stay. A host's list is short by construction: each of its lines fills a
-    fixed share of the host's documents.
+    ``document`` is the hash of a whole text, so exact copies count once and their own
+    lines stay; ``common`` has the hashes of normalised lines. Texts without such lines
+    have no row.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: ~_without_words(line))
     # Copies are dropped while each document is one row, before its lines become rows.
-    named = docs.where(~_without_words(F.col("text"))).groupBy(
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("document")).agg(
-        F.first(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(_normalised(line))))).alias("lines"))
-    # The row for the whole host, under a null line, counts its documents.
-    seen = named.select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
-    counts = seen.groupBy("host", "line").agg(F.count("*").alias("documents"))
-    frequent = stored(counts.where(F.col("documents") >= MIN_LINE_DOCUMENTS), "line-counts")
-    hosts = frequent.where("line is null").select("host", F.col("documents").alias("all_documents"))
-    return (frequent.where("line is not null").join(hosts, "host")
-            .where(F.col("documents") >= MIN_LINE_SHARE * F.col("all_documents"))
-            .groupBy("host").agg(F.collect_list("line").alias("common")))
+    named = stored(docs.where(~_without_words(F.col("text"))).groupBy(
+        _host(host).alias("host"), F.xxhash64("text").alias("document")).agg(
+        F.first(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(_normalised(line))))).alias("lines")),
+        "document-lines")
+    seen = named.select("host", "document", F.explode("lines").alias("line"))
+    hosts = named.groupBy("host").agg(F.count("*").alias("all_documents"))
+    counts = seen.groupBy("host", "line").agg(F.count("*").alias("documents")).where(
+        F.col("documents") >= MIN_LINE_DOCUMENTS)
+    common = stored(counts.join(hosts, "host").where(
+        (F.col("documents") >= COMMON_LINE_DOCUMENTS)
+        | (F.col("documents") >= MIN_LINE_SHARE * F.col("all_documents"))).select("host", "line"), "common-lines")
+    return seen.join(common, ["host", "line"]).groupBy("host", "document").agg(F.collect_list("line").alias("common"))
 
 
 def _judged(docs: DataFrame, host: str) -> DataFrame:
     """Every row in column ``row``, with its counts, its verdicts and its text without common lines."""
-    common = stored(common_lines(docs, host), "common-lines")
-    own = docs.select(F.struct("*").alias("row"), "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
-    judged = with_text_statistics(own.join(common, "host", "left"))
+    common = stored(common_lines(docs, host), "documents-with-common-lines")
+    own = docs.select(F.struct("*").alias("row"), "text", _host(host).alias("host"), F.xxhash64("text").alias("document"))
+    judged = with_text_statistics(own.join(common, ["host", "document"], "left"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
         "common", F.xxhash64(_normalised(line))) | _without_words(line)), "\n")
     base_failed = ((F.col("n_words") < MIN_WORDS)

@@ -122,6 +122,13 @@ def test_pages_of_one_template_count_each(spark):
         (f"page {i} of many", False) for i in range(20)}
 
 
+def test_footers_of_a_small_part_of_a_host_go(spark):
+    """Made-up host of 2400 pages, of which 110 have a footer."""
+    rows = [(i, f"page {i} has words" + "\nall rights reserved" * (i < 110), "host") for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.text for r in line_rules.apply_line_rules(docs).collect()} == {f"page {i} has words" for i in range(2400)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
