@@ -264,6 +264,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without those that nearly repeat one with a lesser doc_id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-duplicates-dropped"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, that with the least doc_id.
+
+    A row without a doc_id is known by its text, and stays only if no row with one is
+    near it. Of rows that repeat both doc_id and text, one stays. Texts without words
+    are in no group.
+    """
+    # Numbers from 2^62 on stand for missing ids, so that given ids are less.
+    by_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").rlike(r"\S"), by_text))
+    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), "text")
+    groups = near_duplicates(rows.select("doc_id", "text")).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("kept").alias("kept"), F.count("*").alias("copies"))
+    marked = stored(groups.where("not kept or copies > 1"), "near-duplicates-marked")
+    single = rows.join(marked, "doc_id", "left_anti")
+    repeated = rows.join(marked.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated).select("row.*")

@@ -84,6 +84,17 @@ def test_members_that_differ_from_their_bands_least_one_are_linked(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    """Made-up table with repeated rows and with copies that have no doc_id."""
+    a, b, c = _text(31, 80), _text(32, 80), _text(33, 80)
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, b + " end"), (3, c), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (3, c), (None, ""), (None, "")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert component_roots(links).agg(F.count("*"), F.max("root")).first() == (61, 0)
