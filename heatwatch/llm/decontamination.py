@@ -3,8 +3,9 @@
 Benchmark items become TF-IDF vectors, with document frequencies from the whole
 corpus. A randomised singular value decomposition, whose products are summed over
 Spark tasks, gives the latent space that the items span. Documents are read as
-overlapping passages of 36 words; each is projected into that space and compared with
-all items by cosine in one matrix product. A passage that comes near an item is then
+overlapping passages about as long as the items, in one length for each doubling of
+the items' lengths; each is projected into that space and compared with the items of
+its length by cosine in one matrix product. A passage that comes near an item is then
 compared word by word: the longest common subsequence must have most of the item's
 words, or many of them along with its answer, which is the item's last line or sentence.
 """
@@ -25,17 +26,18 @@ from heatwatch.llm.text_arrays import BYTE_CODES, LOWER_ASCII, RangeHashes, slic
 
 TERM_BITS = 18
 RANK = 128
-STEP_WORDS = 12
+# Items of n to 2n - 1 words, for n = 4, 8, 16 and so on, are sought in passages of three
+# steps of n / 2 words. One of them shares at least four fifths of its words or the item's.
+LEAST_STEP_WORDS = 2
 PASSAGE_STEPS = 3
 MIN_COSINE = 0.5
-# Share of a passage's weight that terms of the benchmark must have.
-MIN_KNOWN_WEIGHT = 0.2
 SAME_SHARE = 0.8
 SIMILAR_SHARE = 0.5
 MIN_ITEM_WORDS = 5
 # The sums of the decomposition come from this many tasks, whatever the benchmark's size.
 SVD_TASKS = 4
 ITEMS_PER_PRODUCT = 4096
+PASSAGES_PER_PRODUCT = 8192
 
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
@@ -131,10 +133,9 @@ class Benchmark:
     words: list[list[str]]
     answers: list[list[str]]
     place: np.ndarray
-    weights: np.ndarray
-    unknown_weight: float
     weighted: np.ndarray
     vectors: np.ndarray
+    steps: np.ndarray
 
 
 def index_benchmark(benchmark: DataFrame, docs: DataFrame) -> Benchmark:
@@ -154,44 +155,60 @@ def index_benchmark(benchmark: DataFrame, docs: DataFrame) -> Benchmark:
     vectors = np.zeros((len(rows), basis.shape[1]), np.float32)
     np.add.at(vectors, np.repeat(np.arange(len(rows)), np.diff(words)), weighted[place[found]])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    steps = LEAST_STEP_WORDS << np.log2(np.diff(words) / (2 * LEAST_STEP_WORDS)).astype(np.int64)
     return Benchmark([r.item_id for r in rows], [r.text.lower().split() for r in rows], [_answer(r.text) for r in rows],
-                     place, weights.astype(np.float32), float(np.log(total + 1)), weighted, vectors)
+                     place, weighted, vectors, steps)
 
 
-def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, first step and item of each passage whose cosine with an item is high enough."""
+def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, first word, number of words and item of each passage whose cosine with an item is high enough."""
     n_words = np.diff(words)
-    n_steps = -(-n_words // STEP_WORDS)
+    size = int(index.steps.min())
+    n_steps = -(-n_words // size)
     first = np.concatenate([[0], np.cumsum(n_steps)])
     row = np.repeat(np.arange(len(n_words)), n_words)
-    step = first[row] + (np.arange(len(found)) - words[row]) // STEP_WORDS
+    at = np.arange(len(found)) - words[row]
     known = index.place[found]
-    weight = np.where(known >= 0, index.weights[known], index.unknown_weight)
-    total = np.bincount(step, weight * weight, first[-1])
-    inside = np.bincount(step, np.where(known >= 0, weight * weight, 0), first[-1])
     # One column for each word of a step; words that the benchmark lacks add the last row, which is zero.
     nothing = len(index.weighted) - 1
-    terms = np.full((first[-1], STEP_WORDS), nothing, np.int32)
-    terms[step, (np.arange(len(found)) - words[row]) % STEP_WORDS] = np.where(known >= 0, known, nothing)
+    terms = np.full((first[-1], size), nothing, np.int32)
+    terms[first[row] + at // size, at % size] = np.where(known >= 0, known, nothing)
     steps = index.weighted[terms[:, 0]]
-    for column in range(1, STEP_WORDS):
+    for column in range(1, size):
         steps += index.weighted[terms[:, column]]
-    owner = np.repeat(np.arange(len(n_words)), n_steps)
-    passages, passage_total, passage_inside = steps.copy(), total.copy(), inside.copy()
-    for i in range(1, PASSAGE_STEPS):
-        same = np.flatnonzero(owner[i:] == owner[:-i])
-        passages[same] += steps[same + i]
-        passage_total[same] += total[same + i]
-        passage_inside[same] += inside[same + i]
-    likely = np.flatnonzero(passage_inside >= MIN_KNOWN_WEIGHT * passage_total)
-    near = passages[likely]
-    near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
-    hits = []
-    for at in range(0, len(index.ids), ITEMS_PER_PRODUCT):
-        passage, item = np.nonzero(near @ index.vectors[at:at + ITEMS_PER_PRODUCT].T >= MIN_COSINE)
-        hits.append((likely[passage], item + at))
-    passage, item = (np.concatenate(x) for x in zip(*hits, strict=True)) if hits else (likely[:0], likely[:0])
-    return owner[passage], passage - first[owner[passage]], item
+    n_known = (terms != nothing).sum(axis=1)
+    while True:
+        owner = np.repeat(np.arange(len(n_words)), n_steps)
+        items = np.flatnonzero(index.steps == size)
+        if len(items):
+            passages, passage_known = steps.copy(), n_known.copy()
+            for i in range(1, PASSAGE_STEPS):
+                same = np.flatnonzero(owner[i:] == owner[:-i])
+                passages[same] += steps[same + i]
+                passage_known[same] += n_known[same + i]
+            # With fewer words of the benchmark no item of this length has enough in common.
+            likely = np.flatnonzero(3 * passage_known >= 2 * size)
+            for start in range(0, len(likely), PASSAGES_PER_PRODUCT):
+                part = likely[start:start + PASSAGES_PER_PRODUCT]
+                near = passages[part]
+                near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
+                for i in range(0, len(items), ITEMS_PER_PRODUCT):
+                    some = items[i:i + ITEMS_PER_PRODUCT]
+                    passage, item = np.nonzero(near @ index.vectors[some].T >= MIN_COSINE)
+                    rows = owner[part[passage]]
+                    yield rows, (part[passage] - first[rows]) * size, np.full(len(rows), PASSAGE_STEPS * size), some[item]
+        if size >= index.steps.max():
+            return
+        # Steps of twice the size are the sums of two neighbours of a row.
+        pairs = -(-n_steps // 2)
+        at_pair = np.concatenate([[0], np.cumsum(pairs)])
+        owner = np.repeat(np.arange(len(n_words)), pairs)
+        left = first[owner] + 2 * (np.arange(at_pair[-1]) - at_pair[owner])
+        both = np.flatnonzero(left + 1 < first[owner + 1])
+        merged, merged_known = steps[left], n_known[left]
+        merged[both] += steps[left[both] + 1]
+        merged_known[both] += n_known[left[both] + 1]
+        steps, n_known, n_steps, first, size = merged, merged_known, pairs, at_pair, 2 * size
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -211,10 +228,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             if not len(found) or not index.ids:
                 continue
             best: dict[tuple[int, int], tuple[int, bool]] = {}
-            for row, step, item in zip(*(x.tolist() for x in _near_passages(index, found, words)), strict=True):
+            passages = (p for some in _near_passages(index, found, words) for p in zip(*(x.tolist() for x in some), strict=True))
+            for row, first, length, item in passages:
                 wanted, answer = index.words[item], index.answers[item]
-                begin = max(words[row], words[row] + step * STEP_WORDS - len(wanted))
-                end = min(words[row + 1], words[row] + (step + PASSAGE_STEPS) * STEP_WORDS + len(wanted))
+                begin = max(words[row], words[row] + first - len(wanted))
+                end = min(words[row + 1], words[row] + first + length + len(wanted))
                 near = data[starts[begin]:ends[end - 1]].tobytes().decode().lower().split()
                 common = common_subsequence(wanted, near)
                 has_answer = common_subsequence(answer, near) >= SAME_SHARE * len(answer)

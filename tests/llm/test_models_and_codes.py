@@ -87,6 +87,21 @@ def test_reworded_benchmark_items_are_found(spark):
     assert decontamination.benchmark_leaks(docs.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_in_any_text(spark):
+    """Made-up items of 6 and 20 words, amid words of another item and amid unknown ones."""
+    short, middle = ([f"{k}{i}" for i in range(n)] for k, n in (("s", 6), ("m", 20)))
+    long = [f"l{i}" for i in range(200)]
+    rows = []
+    for shift in range(12):
+        for around in (long[shift:], [f"u{i}" for i in range(shift, 200)]):
+            for item, words in ((1, short), (2, middle)):
+                rows.append((10 * len(rows) + item, " ".join([*around[:60], *words, *around[60:120]])))
+    docs = spark.createDataFrame([*rows, *((-i, " ".join(short + middle)) for i in range(1, 40))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(middle)), (3, " ".join(long))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, items).collect() if r.doc_id > 0 and r.item_id < 3}
+    assert found == {(doc_id, doc_id % 10) for doc_id, _ in rows}
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
     assert decontamination.common_subsequence([], list("ab")) == 0
