@@ -7,8 +7,9 @@ similarities to them, whitened by the landmarks' own similarities. Kernel ridge
 regression then fits one score for each language against the rest. Texts are scored in
 batches, as two matrix products.
 
-N-grams are counted as present in one of 4096 hashed places, of which a text of any
-length fills as many as its language uses, so every text is read to its end.
+N-grams are counted as present in one of 4096 hashed places. A long text would fill
+them all, whatever its language, so texts are scored in blocks no longer than the texts
+that the model is fitted on, and the scores of all blocks are averaged.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ MAX_LANGUAGES = 200
 LANDMARKS = 256
 RIDGE = 1e-3
 HELD_OUT_PARTS = 5
+BLOCKS_PER_PRODUCT = 4096
 
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -104,6 +106,27 @@ def labelled_sample(docs: DataFrame, label: Column) -> DataFrame:
     return cells.select("label", "text").orderBy("label", "text").limit(SAMPLE_TEXTS * MAX_LANGUAGES)
 
 
+def _blocks(text: str | None) -> list[str]:
+    """The text in equal blocks of at most 2000 characters, without those that have no letter."""
+    if not text:
+        return []
+    size = -(-len(text) // -(-len(text) // SAMPLE_CHARS))
+    return [block for at in range(0, len(text), size) if _LETTER.search(block := text[at:at + size])]
+
+
+def _mean_scores(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's scores, averaged over its blocks, and how many blocks it has."""
+    blocks = [_blocks(text) for text in texts]
+    counts = np.array([len(b) for b in blocks])
+    owner = np.repeat(np.arange(len(texts)), counts)
+    flat = [block for b in blocks for block in b]
+    total = np.zeros((len(texts), len(model.languages)))
+    for at in range(0, len(flat), BLOCKS_PER_PRODUCT):
+        part = slice(at, at + BLOCKS_PER_PRODUCT)
+        np.add.at(total, owner[part], model.scores(pa.array(flat[part], pa.string())))
+    return total / np.maximum(counts, 1)[:, None], counts
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row, from its whole text.
 
@@ -115,10 +138,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for part in slices(batches, max_bytes=1 << 20):
             for at in range(0, part.num_rows, 4096):
                 rows = part.slice(at, 4096)
-                texts = rows.column("text")
-                scores = model.scores(texts)
-                known = [bool(model.languages) and t.is_valid and bool(_LETTER.search(t.as_py())) for t in texts]
-                best = scores.argmax(axis=1) if model.languages else np.zeros(len(texts), int)
+                scores, blocks = _mean_scores(model, rows.column("text").to_pylist())
+                known = (blocks > 0) & bool(model.languages)
+                best = scores.argmax(axis=1) if model.languages else np.zeros(len(blocks), int)
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"),
                     pa.array([model.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]),

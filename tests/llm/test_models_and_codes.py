@@ -117,6 +117,18 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert sum(r.quality == r.predicted for r in scored) > 0.9 * len(scored)
 
 
+def test_languages_of_long_texts(spark):
+    """Made-up languages that use the same letters, each with other ones often; long texts have most n-grams."""
+    letters, often = np.array(list("abcdefghijklmnopqrstuvwxyz ")), np.arange(1, 28) / 378
+    random = np.random.default_rng(5)
+    make = {"one": lambda n: "".join(random.choice(letters, n, p=often)),
+            "two": lambda n: "".join(random.choice(letters, n, p=often[::-1]))}
+    model = language_id.fit([make[k](2000) for k in make for _ in range(30)], [k for k in make for _ in range(30)])
+    docs = spark.createDataFrame([(i, make[k](600_000)) for i, k in enumerate(make)], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_id.predict_languages(docs, model).collect()}
+    assert [found[i].lang_pred for i in range(2)] == ["one", "two"] and min(r.score for r in found.values()) > 0.9
+
+
 def test_scorers_of_odd_texts_and_without_labels(spark):
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     for texts, labels in (([], []), (["der die das", "the of and"], ["de", "en"])):
