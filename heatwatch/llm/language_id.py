@@ -29,9 +29,10 @@ from heatwatch.llm.text_arrays import slices, text_bytes
 GRAM_BYTES = (1, 2, 3, 4)
 PLACES = 4096
 # The model is fitted on this many texts of each language at most, the same ones each time.
+# With many languages each has fewer, so that all are learnt from about as many texts in total.
 SAMPLE_TEXTS = 400
+ALL_SAMPLE_TEXTS = 80_000
 SAMPLE_CHARS = 2000
-MAX_LANGUAGES = 200
 LANDMARKS = 256
 RIDGE = 1e-3
 HELD_OUT_PARTS = 5
@@ -98,12 +99,17 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
 
 
 def labelled_sample(docs: DataFrame, label: Column) -> DataFrame:
-    """(label, text): the beginnings of up to 400 texts for each label, chosen by their hash."""
+    """(label, text): the beginnings of up to 400 texts for each label, chosen by their hash.
+
+    With more than 200 labels each has an equal part of 80,000 texts, and one at least.
+    """
+    labels = docs.select(label.cast("string").alias("label")).where("label is not null").distinct().count()
+    texts = max(1, min(SAMPLE_TEXTS, ALL_SAMPLE_TEXTS // max(labels, 1)))
     cut = docs.select(label.cast("string").alias("label"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     cut = cut.where("label is not null and text rlike '\\\\p{L}'").withColumn("at", F.xxhash64("text"))
     # Texts are dealt into as many cells as are wanted and each cell keeps one, before anything is shuffled.
-    cells = cut.groupBy("label", F.pmod("at", F.lit(SAMPLE_TEXTS)).alias("cell")).agg(F.min_by("text", "at").alias("text"))
-    return cells.select("label", "text").orderBy("label", "text").limit(SAMPLE_TEXTS * MAX_LANGUAGES)
+    cells = cut.groupBy("label", F.pmod("at", F.lit(texts)).alias("cell")).agg(F.min_by("text", "at").alias("text"))
+    return cells.select("label", "text").orderBy("label", "text")
 
 
 def _blocks(text: str | None) -> list[str]:

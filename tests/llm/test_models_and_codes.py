@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatwatch.llm import bpe, compression_quality, decontamination, language_id, token_codes, web_archives
@@ -129,6 +130,12 @@ def test_languages_of_long_texts(spark):
     assert [found[i].lang_pred for i in range(2)] == ["one", "two"] and min(r.score for r in found.values()) > 0.9
 
 
+def test_every_language_of_many_is_sampled(spark):
+    docs = spark.range(250 * 900).selectExpr("concat('l', id % 250) AS lang", "concat('text ', id) AS text")
+    counts = {r.label: r["count"] for r in language_id.labelled_sample(docs, F.col("lang")).groupBy("label").count().collect()}
+    assert len(counts) == 250 and sum(counts.values()) <= 80_000 and min(counts.values()) > 200
+
+
 def test_scorers_of_odd_texts_and_without_labels(spark):
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     for texts, labels in (([], []), (["der die das", "the of and"], ["de", "en"])):
