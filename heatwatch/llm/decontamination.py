@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.llm.storage import stored
-from heatwatch.llm.text_arrays import BYTE_CODES, LOWER_ASCII, RangeHashes, slices, text_bytes, word_bounds
+from heatwatch.llm.text_arrays import BYTE_CODES, RangeHashes, flat_ranges, slices, text_bytes, word_bounds
 
 TERM_BITS = 18
 RANK = 128
@@ -44,10 +45,9 @@ _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, ...]:
     """Each word's term number, the bounds of the words in the bytes, and the offsets of each row's words."""
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(pc.utf8_lower(column))
     if not len(data):
         return np.zeros(0, np.int64), offsets[:0], offsets[:0], np.zeros(len(offsets), np.int64), data
-    data = LOWER_ASCII[data]
     starts, ends, words = word_bounds(data, offsets)
     hashes = RangeHashes(BYTE_CODES[data]).of(starts, ends)
     return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64), starts, ends, words, data
@@ -136,6 +136,8 @@ class Benchmark:
     weighted: np.ndarray
     vectors: np.ndarray
     steps: np.ndarray
+    terms: np.ndarray
+    bounds: np.ndarray
 
 
 def index_benchmark(benchmark: DataFrame, docs: DataFrame) -> Benchmark:
@@ -157,7 +159,7 @@ def index_benchmark(benchmark: DataFrame, docs: DataFrame) -> Benchmark:
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     steps = LEAST_STEP_WORDS << np.log2(np.diff(words) / (2 * LEAST_STEP_WORDS)).astype(np.int64)
     return Benchmark([r.item_id for r in rows], [r.text.lower().split() for r in rows], [_answer(r.text) for r in rows],
-                     place, weighted, vectors, steps)
+                     place, weighted, vectors, steps, place[found], words)
 
 
 def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -211,6 +213,23 @@ def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> It
         steps, n_known, n_steps, first, size = merged, merged_known, pairs, at_pair, 2 * size
 
 
+def _with_common_words(index: Benchmark, found: np.ndarray, words: np.ndarray,
+                       passages: tuple[np.ndarray, ...]) -> Iterator[tuple[int, ...]]:
+    """Row, item, and first and last word to compare, where enough of the item's words occur in any order."""
+    for at in range(0, len(passages[0]), PASSAGES_PER_PRODUCT):
+        row, first, length, item = (x[at:at + PASSAGES_PER_PRODUCT] for x in passages)
+        n_words = np.diff(index.bounds)[item]
+        begin = np.maximum(words[row], words[row] + first - n_words)
+        end = np.minimum(words[row + 1], words[row] + first + length + n_words)
+        owner, place = flat_ranges(begin, end - begin)
+        near = index.place[found[place]]
+        wanted, place = flat_ranges(index.bounds[item], n_words)
+        n_terms = len(index.weighted)
+        common = np.isin(wanted * n_terms + index.terms[place], (owner * n_terms + near)[near >= 0])
+        enough = np.bincount(wanted[common], minlength=len(row)) >= SIMILAR_SHARE * n_words
+        yield from zip(*(x[enough].tolist() for x in (row, item, begin, end)), strict=True)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, common_words, item_words, has_answer): documents that contain an item.
 
@@ -228,11 +247,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             if not len(found) or not index.ids:
                 continue
             best: dict[tuple[int, int], tuple[int, bool]] = {}
-            passages = (p for some in _near_passages(index, found, words) for p in zip(*(x.tolist() for x in some), strict=True))
-            for row, first, length, item in passages:
+            passages = (p for some in _near_passages(index, found, words)
+                        for p in _with_common_words(index, found, words, some))
+            for row, item, begin, end in passages:
                 wanted, answer = index.words[item], index.answers[item]
-                begin = max(words[row], words[row] + first - len(wanted))
-                end = min(words[row + 1], words[row] + first + length + len(wanted))
                 near = data[starts[begin]:ends[end - 1]].tobytes().decode().lower().split()
                 common = common_subsequence(wanted, near)
                 has_answer = common_subsequence(answer, near) >= SAME_SHARE * len(answer)
