@@ -15,6 +15,7 @@ tree above in the same way, and what that adds to the witness of a block holds f
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,6 @@ from heatwatch.operators.ordered import with_position
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 FAN_OUT = 8
 BLOCK_LEVELS = 4
-BLOCK_LEAVES = FAN_OUT**BLOCK_LEVELS
 
 WITNESS = "array<struct<place int, siblings binary>>"
 _WITNESS = pa.list_(pa.struct([("place", pa.int32()), ("siblings", pa.binary())]))
@@ -71,20 +71,24 @@ class OpenTree:
         return self.runs[-1][0][0]
 
 
-def _append_block(block: pa.Table) -> pa.Table:
-    """The witnesses of a block's leaves within the block, and the block's own hash."""
-    block = block.sort_by("place")
-    leaves, levels = block.column("leaves")[0].as_py(), 0
-    while levels < BLOCK_LEVELS and FAN_OUT**levels < leaves:
-        levels += 1
-    tree, witnesses = OpenTree(levels), []
-    for digest in block.column("digest").to_pylist():
-        witnesses.append([])
-        tree.append(digest, witnesses[-1:])
-    root = tree.root()
-    found = [[{"place": place, "siblings": bytes(siblings)} for place, siblings in witness] for witness in witnesses]
-    return block.select(["tree", "place", "leaves"]).append_column("witness", pa.array(found, _WITNESS)).append_column(
-        "root", pa.array([root] * len(block), pa.binary()))
+def _append_block(block_levels: int) -> Callable[[pa.Table], pa.Table]:
+    """Append a block's leaves: their witnesses within the block, and the block's own hash."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        leaves, levels = block.column("leaves")[0].as_py(), 0
+        while levels < block_levels and FAN_OUT**levels < leaves:
+            levels += 1
+        tree, witnesses = OpenTree(levels), []
+        for digest in block.column("digest").to_pylist():
+            witnesses.append([])
+            tree.append(digest, witnesses[-1:])
+        root = tree.root()
+        found = [[{"place": place, "siblings": bytes(siblings)} for place, siblings in witness] for witness in witnesses]
+        return block.select(["tree", "place", "leaves"]).append_column("witness", pa.array(found, _WITNESS)).append_column(
+            "root", pa.array([root] * len(block), pa.binary()))
+
+    return run
 
 
 def merkle_witnesses(leaves: DataFrame) -> DataFrame:
@@ -93,13 +97,14 @@ def merkle_witnesses(leaves: DataFrame) -> DataFrame:
     ``leaves`` has the tree's name, the leaf's place in it from 0 on, its ``digest``, and the number of
     ``leaves`` in that tree. A tree of one leaf has that leaf as its root, and an empty witness.
     """
-    block = F.shiftright("place", BLOCK_LEVELS * 3).alias("place")
+    block_leaves = FAN_OUT**BLOCK_LEVELS
+    block = F.floor(F.col("place") / block_leaves).alias("place")
     own = stored(leaves.withColumn("block", block).groupBy("tree", "block").applyInArrow(
-        _append_block, f"tree string, place long, leaves long, witness {WITNESS}, root binary"), "manifest-blocks")
-    if (own.agg(F.max("leaves")).first()[0] or 0) <= BLOCK_LEAVES:
+        _append_block(BLOCK_LEVELS), f"tree string, place long, leaves long, witness {WITNESS}, root binary"), "manifest-blocks")
+    if (own.agg(F.max("leaves")).first()[0] or 0) <= block_leaves:
         return own.drop("leaves")
     blocks = own.groupBy("tree", block).agg(
-        F.first("root").alias("digest"), F.ceil(F.first("leaves") / BLOCK_LEAVES).cast("long").alias("leaves"))
+        F.first("root").alias("digest"), F.ceil(F.first("leaves") / block_leaves).cast("long").alias("leaves"))
     above = merkle_witnesses(blocks).select("tree", F.col("place").alias("block"), F.col("witness").alias("further"), "root")
     return own.drop("root").withColumn("block", block).join(above, ["tree", "block"]).select(
         "tree", "place", F.concat("witness", "further").alias("witness"), "root")

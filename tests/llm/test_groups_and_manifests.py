@@ -61,10 +61,9 @@ def _one_edit(a, b):
     return any(longer[:i] + longer[i + 1:] == shorter for i in range(len(longer)))
 
 
-@pytest.mark.parametrize("cell_words,leaf_words", [(4096, 32), (20, 2)])
-def test_spelling_groups(spark, monkeypatch, cell_words, leaf_words):
+@pytest.mark.parametrize("cell_words", [4096, 20])
+def test_spelling_groups(spark, monkeypatch, cell_words):
     monkeypatch.setattr(spelling_variants, "CELL_WORDS", cell_words)
-    monkeypatch.setattr(spelling_variants, "LEAF_WORDS", leaf_words)
     random = np.random.default_rng(3)
     made_up = ["".join(random.choice(list("abceé"), random.integers(5, 8))) for _ in range(400)]
     words = {w: int(n) for w, n in zip(made_up, random.integers(3, 40, len(made_up)), strict=True)}
@@ -111,7 +110,6 @@ def _tree(nodes):
 def test_manifest_and_verification(spark, monkeypatch, block_levels):
     """Made-up documents in languages of 150, 9, 8 and one rows, also without a language, id or text."""
     monkeypatch.setattr(dataset_manifest, "BLOCK_LEVELS", block_levels)
-    monkeypatch.setattr(dataset_manifest, "BLOCK_LEAVES", 8**block_levels)
     langs = ["en"] * 150 + ["é"] * 9 + [None] * 8 + [""]
     rows = [(i, None if i % 5 == 0 else "src", lang, i, None if i % 7 == 0 else "Text é " * (i % 4) + str(i)) for i, lang in enumerate(langs)]
     rows += [(None, "src", "en", None, "Without an id"), (None, "src", "en", None, None)]
