@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from heatwatch.llm.cells import MEETING, with_meetings
 from heatwatch.llm.storage import stored
 from heatwatch.llm.text_arrays import slices
+from heatwatch.session import chunk_count
 
 MIN_LETTERS = 5
 MIN_OCCURRENCES = 3
@@ -33,7 +34,7 @@ FORM_RATIO = 2
 PLACES = 64
 SAMPLE_WORDS = 1 << 16
 CELL_WORDS = 4096
-LEAF_WORDS = 32
+LEAF_WORDS = 64
 PAIRS_AT_ONCE = 1 << 16
 
 _WORD = re.compile("[A-Za-zÀ-ÿ]+")
@@ -169,16 +170,27 @@ def _placed(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(run, "cell int, visitor boolean, word string, n long")
 
 
+def _count_bits(points: np.ndarray) -> np.ndarray:
+    """Letter counts up to 3 as three rows of 64 bits: is there one of a letter, a second, a third?
+
+    Bits that differ add up to the distance of the counts, or less where a letter is more frequent.
+    """
+    return np.array([np.packbits(points > n, axis=1).view(np.uint64)[:, 0] for n in range(3)])
+
+
 def _candidates(points: np.ndarray, others: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a point and another one within its reach, found in boxes that shrink around the points."""
+    """Pairs of a point and another one that may be within its reach, found in boxes that shrink around the points."""
+    bits, other_bits = _count_bits(points), _count_bits(others)
     boxes = [(np.arange(len(points)), np.arange(len(others)))]
     while boxes:
         inside, near = boxes.pop()
-        low, high = points[inside].min(axis=0), points[inside].max(axis=0)
-        near = near[_distance(others[near], low, high) <= reach[near]]
+        # A box lacks bits that none of its points has, and demands those that all of them have.
+        low, high = (f.reduce(bits[:, inside], axis=1)[:, None] for f in (np.bitwise_and, np.bitwise_or))
+        found = other_bits[:, near]
+        near = near[np.bitwise_count((low & ~found) | (found & ~high)).sum(axis=0) <= reach[near]]
         if not len(near):
             continue
-        if len(inside) > LEAF_WORDS and (low < high).any():
+        if len(inside) > LEAF_WORDS and (low != high).any():
             place, cut = _split(points[inside])
             below = points[inside, place] <= cut
             boxes += [(inside[below], near), (inside[~below], near)]
@@ -186,7 +198,7 @@ def _candidates(points: np.ndarray, others: np.ndarray, reach: np.ndarray) -> It
         step = max(1, PAIRS_AT_ONCE // len(inside))
         for at in range(0, len(near), step):
             some = near[at:at + step]
-            apart = np.abs(points[inside][:, None] - others[some][None]).sum(axis=2)
+            apart = sum(np.bitwise_count(x[inside][:, None] ^ y[some]) for x, y in zip(bits, other_bits, strict=True))
             a, b = np.nonzero(apart <= reach[some])
             yield inside[a], some[b]
 
@@ -238,7 +250,9 @@ def group_spellings(words: DataFrame, min_letters: int = MIN_LETTERS, min_occurr
     """
     known = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where(
         (F.char_length("word") >= min_letters) & (F.col("n") >= min_occurrences)), "spelling-words")
-    pairs = with_meetings(stored(_placed(known), "spelling-cells"), "word", CELL_WORDS).groupBy(*MEETING).applyInArrow(
+    met = with_meetings(stored(_placed(known), "spelling-cells"), "word", CELL_WORDS)
+    # Few bytes take long to compare, so meetings are spread over all tasks, whatever their size.
+    pairs = met.repartition(chunk_count(words.sparkSession), *MEETING).groupBy(*MEETING).applyInArrow(
         _near_words, "word string, other string, other_n long")
     best = F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form")))
     near = stored(pairs.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best")), "spelling-near-words")
