@@ -34,6 +34,8 @@ FORM_RATIO = 2
 PLACES = 64
 SAMPLE_WORDS = 1 << 16
 CELL_WORDS = 4096
+# Words that are compared with so many others at once.
+BLOCK_WORDS = 16384
 LEAF_WORDS = 64
 PAIRS_AT_ONCE = 1 << 16
 
@@ -220,10 +222,16 @@ def _near_words(group: pa.Table) -> pa.Table:
     if len(a) and len(b):
         lengths = np.array([len(w) for w in words])
         reach = 2 - np.abs(lengths[b] - lengths[a[0]])
+        # One edit leaves the first or the last half of the shorter word as it is.
+        half = (lengths[a[0]] - 1) // 2
+        heads = np.array([hash(w[:half]) for w in words])
+        tails = np.array([hash(w[len(w) - half:]) for w in words])
         for x, y in _candidates(letter_counts(words[a].tolist()), letter_counts(words[b].tolist()), reach):
             x, y = a[x], b[y]
-            once = x < y if low[0] == high[0] else np.ones(len(x), bool)
-            pairs += [(i, j) for i, j in zip(x[once].tolist(), y[once].tolist(), strict=True) if one_edit_apart(words[i], words[j])]
+            wanted = (heads[x] == heads[y]) | (tails[x] == tails[y])
+            if low[0] == high[0]:
+                wanted &= x < y
+            pairs += [(i, j) for i, j in zip(x[wanted].tolist(), y[wanted].tolist(), strict=True) if one_edit_apart(words[i], words[j])]
     one, other = np.array([*pairs, *((j, i) for i, j in pairs)], np.int64).reshape(-1, 2).T
     return pa.table({"word": pa.array(words[one], pa.string()), "other": pa.array(words[other], pa.string()), "other_n": n[other]})
 
@@ -250,7 +258,7 @@ def group_spellings(words: DataFrame, min_letters: int = MIN_LETTERS, min_occurr
     """
     known = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where(
         (F.char_length("word") >= min_letters) & (F.col("n") >= min_occurrences)), "spelling-words")
-    met = with_meetings(stored(_placed(known), "spelling-cells"), "word", CELL_WORDS)
+    met = with_meetings(stored(_placed(known), "spelling-cells"), "word", BLOCK_WORDS)
     # Few bytes take long to compare, so meetings are spread over all tasks, whatever their size.
     pairs = met.repartition(chunk_count(words.sparkSession), *MEETING).groupBy(*MEETING).applyInArrow(
         _near_words, "word string, other string, other_n long")

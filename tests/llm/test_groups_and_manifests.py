@@ -64,6 +64,7 @@ def _one_edit(a, b):
 @pytest.mark.parametrize("cell_words", [4096, 20])
 def test_spelling_groups(spark, monkeypatch, cell_words):
     monkeypatch.setattr(spelling_variants, "CELL_WORDS", cell_words)
+    monkeypatch.setattr(spelling_variants, "BLOCK_WORDS", cell_words)
     random = np.random.default_rng(3)
     made_up = ["".join(random.choice(list("abceé"), random.integers(5, 8))) for _ in range(400)]
     words = {w: int(n) for w, n in zip(made_up, random.integers(3, 40, len(made_up)), strict=True)}
