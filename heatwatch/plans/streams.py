@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatwatch.plans.cleaning import full_clean_sql
 from heatwatch.plans.dashboard import EXTREME_HEAT_ALERTS_SQL, LATEST_CTE
+from heatwatch.plans.history import BECAME_LATEST_CTE
 from heatwatch.plans.ingest import INGEST_COVERAGE_SQL, STAGED_SELECT_SQL, VERDICT_CTE
 from heatwatch.plans.tables import read_table
 from heatwatch.schemas import HISTORY, RESPONSES, STAGED
 from heatwatch.session import job_dir
 from heatwatch.sources.staging import JSON_OPTIONS, read_json_batch
-from heatwatch.streaming import etl, live
+from heatwatch.streaming import etl, live, notifications
 from heatwatch.streaming.sources import run_available, stream_table
 
 
@@ -105,3 +106,19 @@ def stream_stage_readings(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 STREAM_STAGE_READINGS_SQL = f"WITH {VERDICT_CTE} {STAGED_SELECT_SQL}"
+
+
+def heat_notifications_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              threshold: float = 38.0) -> DataFrame:
+    """Notify once when a province enters extreme heat and once when it leaves, as history rows arrive."""
+    root = (out_dir or job_dir(spark, "heat-notifications")).rstrip("/")
+    notifications.heat_notifications(_history_stream(spark, data_dir), root, threshold)
+    return notifications.read_events(spark, root)
+
+
+HEAT_NOTIFICATIONS_STREAM_SQL = f"""
+WITH {BECAME_LATEST_CTE},
+a AS (SELECT *, coalesce(temperature >= 38 AND NOT isnan(temperature), false) AS hot FROM c),
+e AS (SELECT *, lag(hot, 1, false) OVER (PARTITION BY province ORDER BY id) AS was_hot FROM a)
+SELECT id, province, CASE WHEN hot THEN 'raised' ELSE 'cleared' END AS event, temperature, "timestamp" FROM e WHERE hot <> was_hot
+"""

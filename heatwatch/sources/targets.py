@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from heatwatch.schemas import HISTORY, HISTORY_COLUMNS, SNAPSHOT, SNAPSHOT_COLUMNS
 from heatwatch.sources.staging import path_exists
+from heatwatch.sources.versions import publish, read_current
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -40,16 +41,20 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
 def overwrite_snapshot(spark: SparkSession, rows: DataFrame, path: str) -> bool:
     """Replace the snapshot with ``rows``; an empty batch keeps the old snapshot.
 
-    Returns whether the snapshot was replaced.
+    Readers see the old snapshot until the new one is complete. Returns whether it was replaced.
     """
-    ensure_table(spark, path, SNAPSHOT)
     batch = rows.select(*SNAPSHOT_COLUMNS)
     if batch.isEmpty():
         return False
-    batch.write.mode("overwrite").parquet(path)
+    publish(batch, path)
     return True
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The current snapshot; empty before the first load."""
+    return read_current(spark, path, SNAPSHOT)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                     partition_column: str | None = None, lower: int | None = None,
                     upper: int | None = None, num_partitions: int | None = None) -> DataFrame:

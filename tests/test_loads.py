@@ -11,7 +11,7 @@ from heatwatch.operators.loads import newest_run_rows, stage_row_counts, with_hi
 from heatwatch.operators.stage import stage_readings
 from heatwatch.plans import cleaning, ingest, loads
 from heatwatch.plans.tables import read_table
-from heatwatch.schemas import HISTORY_COLUMNS, SNAPSHOT
+from heatwatch.schemas import HISTORY_COLUMNS
 from heatwatch.sources import targets
 from tests.compare import diff, duck, duck_rows, spark_rows
 
@@ -46,7 +46,8 @@ def test_hourly_etl_run(spark, data_root):
            f"{COLS} FROM ({clean})")
     want = duck_rows(duck(data_dir), sql)
     assert got == want, diff(got, want)
-    for side in ("quarantine", "staging", "snapshot", "run_report"):
+    assert targets.read_snapshot(spark, os.path.join(out, "snapshot")).count() > 0
+    for side in ("quarantine", "staging", "run_report"):
         assert spark.read.format("json" if side == "staging" else "parquet").load(os.path.join(out, side)).count() > 0
 
 
@@ -55,9 +56,9 @@ def test_snapshot_skips_empty_batch(spark, data_root):
     path = os.path.join(tempfile.mkdtemp(prefix="snap-"), "snapshot")
     compact = clean_compact(read_table(spark, data_dir, "readings"))
     assert targets.overwrite_snapshot(spark, newest_run_rows(compact), path)
-    before = spark.read.schema(SNAPSHOT).parquet(path).count()
+    before = targets.read_snapshot(spark, path).count()
     assert not targets.overwrite_snapshot(spark, compact.limit(0), path)
-    assert spark.read.schema(SNAPSHOT).parquet(path).count() == before > 0
+    assert targets.read_snapshot(spark, path).count() == before > 0
 
 
 def test_ids_follow_hottest_first_within_run(spark):

@@ -13,6 +13,7 @@ from heatwatch.operators.stage import stage_readings
 from heatwatch.plans import streams
 from heatwatch.plans.tables import read_table
 from heatwatch.schemas import FULL_COLUMNS, HISTORY, RESPONSES
+from heatwatch.sources.targets import read_snapshot
 from heatwatch.streaming import etl, live
 from heatwatch.streaming.sources import stream_parquet
 from tests.compare import normalize
@@ -76,9 +77,9 @@ def test_snapshot_holds_newest_run(spark, data_root):
     handler = etl.EtlBatch(locations, targets)
     newest = responses.agg(F.max("run_id")).first()[0]
     handler(responses.filter(F.col("run_id") == newest), 0)
-    before = sorted(map(tuple, spark.read.parquet(targets.snapshot).collect()))
+    before = sorted(map(tuple, read_snapshot(spark, targets.snapshot).collect()))
     handler(responses.filter(F.col("run_id") < newest), 1)   # older runs never replace it
-    after = sorted(map(tuple, spark.read.parquet(targets.snapshot).collect()))
+    after = sorted(map(tuple, read_snapshot(spark, targets.snapshot).collect()))
     assert before == after and len(after) > 0
 
 
