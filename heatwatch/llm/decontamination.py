@@ -22,7 +22,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm.storage import stored
 from heatwatch.llm.text_arrays import BYTE_CODES, RangeHashes, flat_ranges, slices, text_bytes, word_bounds
 
 TERM_BITS = 18
@@ -230,6 +229,24 @@ def _with_common_words(index: Benchmark, found: np.ndarray, words: np.ndarray,
         yield from zip(*(x[enough].tolist() for x in (row, item, begin, end)), strict=True)
 
 
+def _leaks(index: Benchmark, column: pa.Array) -> dict[tuple[int, int], tuple[int, bool]]:
+    """For the number of each text and of each item that it contains: common words, and whether the answer is there."""
+    found, starts, ends, words, data = _terms(column)
+    best: dict[tuple[int, int], tuple[int, bool]] = {}
+    if not len(found) or not index.ids:
+        return best
+    passages = (p for some in _near_passages(index, found, words)
+                for p in _with_common_words(index, found, words, some))
+    for row, item, begin, end in passages:
+        wanted, answer = index.words[item], index.answers[item]
+        near = data[starts[begin]:ends[end - 1]].tobytes().decode().lower().split()
+        common = common_subsequence(wanted, near)
+        has_answer = common_subsequence(answer, near) >= SAME_SHARE * len(answer)
+        if common >= SAME_SHARE * len(wanted) or has_answer and common >= SIMILAR_SHARE * len(wanted):
+            best[row, item] = max(best.get((row, item), (0, False)), (common, has_answer))
+    return best
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, common_words, item_words, has_answer): documents that contain an item.
 
@@ -237,26 +254,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     returned. ``benchmark`` has item_id and text and is held by every task. Null and
     empty texts contain nothing, and repeated rows or items give one row.
     """
-    index = index_benchmark(benchmark, docs)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(index_benchmark(benchmark, docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for part in slices(batches):
-            found, starts, ends, words, data = _terms(part.column("text"))
-            if not len(found) or not index.ids:
-                continue
-            best: dict[tuple[int, int], tuple[int, bool]] = {}
-            passages = (p for some in _near_passages(index, found, words)
-                        for p in _with_common_words(index, found, words, some))
-            for row, item, begin, end in passages:
-                wanted, answer = index.words[item], index.answers[item]
-                near = data[starts[begin]:ends[end - 1]].tobytes().decode().lower().split()
-                common = common_subsequence(wanted, near)
-                has_answer = common_subsequence(answer, near) >= SAME_SHARE * len(answer)
-                if common >= SAME_SHARE * len(wanted) or has_answer and common >= SIMILAR_SHARE * len(wanted):
-                    best[row, item] = max(best.get((row, item), (0, False)), (common, has_answer))
-            if best:
+            if best := _leaks(index, part.column("text")):
                 rows, items = zip(*best, strict=True)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(rows)), pa.array([index.ids[i] for i in items], pa.int64()),
@@ -277,6 +280,16 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    found = benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(stored(found, "contaminated-documents"), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no benchmark item; all columns stay.
+
+    Each row is judged by its own text, whatever its doc_id. Null and empty texts contain nothing.
+    """
+    shared = spark.sparkContext.broadcast(index_benchmark(spark.read.parquet(f"{data_dir}/benchmark.parquet"), docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            clean = np.ones(part.num_rows, bool)
+            clean[[row for row, _ in _leaks(shared.value, part.column("text"))]] = False
+            yield part.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)

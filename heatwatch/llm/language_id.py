@@ -14,7 +14,6 @@ that the model is fitted on, and the scores of all blocks are averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,7 +38,6 @@ HELD_OUT_PARTS = 5
 BLOCKS_PER_PRODUCT = 4096
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presences(column: pa.Array) -> np.ndarray:
@@ -81,31 +79,39 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((PLACES, 0)), np.zeros((1, 0)))
-    found = presences(pa.array(texts))
-    chosen = np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int)
-    landmarks = found[np.argsort(np.array(labels), kind="stable")[chosen]]
+    labels_of = np.array(labels)
+    chosen = np.argsort(labels_of, kind="stable")[np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int)]
+    landmarks = presences(pa.array([texts[i] for i in chosen]))
     # Whitening by the inverse root of the landmarks' kernel makes dot products approximate the kernel.
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     solid = values > 1e-6 * values.max()
     root = vectors[:, solid] / np.sqrt(values[solid])
-    mapped = np.hstack([(found @ landmarks.T) @ root, np.ones((len(texts), 1))])
-    targets = np.array([[label == language for language in languages] for label in labels], np.float64)
     # Languages count alike, however many of the texts are theirs.
-    share = (1 / targets.sum(axis=0))[np.argmax(targets, axis=1)][:, None]
-    weights = np.linalg.solve(mapped.T @ (share * mapped) + RIDGE * np.eye(mapped.shape[1]),
-                              mapped.T @ (share * targets))
+    share = {language: 1 / count for language, count in zip(*np.unique(labels_of, return_counts=True), strict=True)}
+    products, goals = RIDGE * np.eye(root.shape[1] + 1), np.zeros((root.shape[1] + 1, len(languages)))
+    for at in range(0, len(texts), BLOCKS_PER_PRODUCT):
+        some = labels_of[at:at + BLOCKS_PER_PRODUCT]
+        mapped = presences(pa.array(texts[at:at + BLOCKS_PER_PRODUCT])) @ landmarks.T @ root
+        mapped = np.hstack([mapped, np.ones((len(some), 1))])
+        weighted = mapped * np.array([share[label] for label in some])[:, None]
+        products += mapped.T @ weighted
+        goals += weighted.T @ (some[:, None] == np.array(languages))
+    weights = np.linalg.solve(products, goals)
     weights = np.vstack([root @ weights[:-1], weights[-1:]])
     return LanguageModel(languages, landmarks.T.astype(np.float32), weights.astype(np.float32))
 
 
 def labelled_sample(docs: DataFrame, label: Column) -> DataFrame:
-    """(label, text): the beginnings of up to 400 texts for each label, chosen by their hash.
+    """(label, text): a part of up to 400 texts for each label; texts and parts are chosen by their hash.
 
     With more than 200 labels each has an equal part of 80,000 texts, and one at least.
     """
     labels = docs.select(label.cast("string").alias("label")).where("label is not null").distinct().count()
     texts = max(1, min(SAMPLE_TEXTS, ALL_SAMPLE_TEXTS // max(labels, 1)))
-    cut = docs.select(label.cast("string").alias("label"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    # The part may begin anywhere, so that a model doesn't learn from beginnings alone.
+    starts = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    part = F.substr("text", (F.pmod(F.xxhash64("text"), starts) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    cut = docs.select(label.cast("string").alias("label"), part.alias("text"))
     cut = cut.where("label is not null and text rlike '\\\\p{L}'").withColumn("at", F.xxhash64("text"))
     # Texts are dealt into as many cells as are wanted and each cell keeps one, before anything is shuffled.
     cells = cut.groupBy("label", F.pmod("at", F.lit(texts)).alias("cell")).agg(F.min_by("text", "at").alias("text"))
@@ -117,7 +123,7 @@ def _blocks(text: str | None) -> list[str]:
     if not text:
         return []
     size = -(-len(text) // -(-len(text) // SAMPLE_CHARS))
-    return [block for at in range(0, len(text), size) if _LETTER.search(block := text[at:at + size])]
+    return [block for at in range(0, len(text), size) if any(map(str.isalpha, block := text[at:at + size]))]
 
 
 def _mean_scores(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -23,9 +23,13 @@ MIN_LINE_DOCUMENTS = 10
 MIN_LINE_SHARE = 0.05
 # On so many documents it goes whatever its share, as a section's footer on a large host.
 COMMON_LINE_DOCUMENTS = 100
+# Shorter lines are never removed, as closing brackets and short statements are common in code.
+MIN_LINE_WORDS = 3
 # A document is depleted if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.5
 
+VERDICT_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_words_left", "base_failed", "kept"]
+
 # As a pattern: Java's \s is the ASCII white space and no more.
 _WHITE_SPACE = r"\s+"
 
@@ -96,43 +100,55 @@ def _host(name: str) -> Column:
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """(host, document, common): which lines of a document too many others of its host share.
+    """(host, document, common, common_words): which lines of a document too many others of its host share.
 
     ``document`` is the hash of a whole text, so exact copies count once and their own
-    lines stay; ``common`` has the hashes of normalised lines. Texts without such lines
-    have no row.
+    lines stay; ``common`` has the hashes of normalised lines, and ``common_words`` says how many words of
+    the document are in such lines. Texts without them have no row.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: ~_without_words(line))
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.struct(
+        F.size(_words(line)).alias("words"), line.alias("line"))), lambda line: line["words"] >= MIN_LINE_WORDS)
+    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(_normalised(line["line"])).alias("line"), line["words"].alias("words")))
     # Copies are dropped while each document is one row, before its lines become rows.
     named = stored(docs.where(~_without_words(F.col("text"))).groupBy(
-        _host(host).alias("host"), F.xxhash64("text").alias("document")).agg(
-        F.first(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(_normalised(line))))).alias("lines")),
-        "document-lines")
-    seen = named.select("host", "document", F.explode("lines").alias("line"))
+        _host(host).alias("host"), F.xxhash64("text").alias("document")).agg(F.first(hashed).alias("lines")), "document-lines")
+    seen = named.select("host", "document", F.explode(F.array_distinct("lines.line")).alias("line"))
     hosts = named.groupBy("host").agg(F.count("*").alias("all_documents"))
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("documents")).where(
         F.col("documents") >= MIN_LINE_DOCUMENTS)
     common = stored(counts.join(hosts, "host").where(
         (F.col("documents") >= COMMON_LINE_DOCUMENTS)
         | (F.col("documents") >= MIN_LINE_SHARE * F.col("all_documents"))).select("host", "line"), "common-lines")
-    return seen.join(common, ["host", "line"]).groupBy("host", "document").agg(F.collect_list("line").alias("common"))
+    every = named.select("host", "document", F.explode("lines").alias("found")).select("host", "document", "found.*")
+    return every.join(common, ["host", "line"]).groupBy("host", "document").agg(
+        F.collect_set("line").alias("common"), F.sum("words").alias("common_words"))
+
+
+def _with_verdicts(counted: DataFrame) -> DataFrame:
+    """Judge documents by their counts and by how many of their words common lines have."""
+    base_failed = ((F.col("n_words") < MIN_WORDS)
+                   | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    depleted = F.col("n_words_left") < MIN_WORDS_LEFT * F.col("n_words")
+    return (counted.withColumn("n_words_left", F.col("n_words") - F.coalesce("common_words", F.lit(0)))
+            .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & ~depleted))
+
+
+def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The counts and verdicts of ``apply_line_rules`` without texts, which stay where they are read."""
+    common = stored(common_lines(docs, host).drop("common"), "words-in-common-lines")
+    own = docs.select("doc_id", "text", _host(host).alias("host"), F.xxhash64("text").alias("document"))
+    judged = _with_verdicts(with_text_statistics(own).drop("text").join(common, ["host", "document"], "left"))
+    return judged.select("doc_id", *VERDICT_COLUMNS)
 
 
 def _judged(docs: DataFrame, host: str) -> DataFrame:
     """Every row in column ``row``, with its counts, its verdicts and its text without common lines."""
     common = stored(common_lines(docs, host), "documents-with-common-lines")
     own = docs.select(F.struct("*").alias("row"), "text", _host(host).alias("host"), F.xxhash64("text").alias("document"))
-    judged = with_text_statistics(own.join(common, ["host", "document"], "left"))
+    judged = _with_verdicts(with_text_statistics(own.join(common, ["host", "document"], "left")))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
-        "common", F.xxhash64(_normalised(line))) | _without_words(line)), "\n")
-    base_failed = ((F.col("n_words") < MIN_WORDS)
-                   | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    depleted = F.col("n_words_left") < MIN_WORDS_LEFT * F.col("n_words")
-    return (judged.withColumn("text", F.when(F.col("common").isNull(), F.col("text")).otherwise(left))
-            .withColumn("n_words_left", F.when(F.col("common").isNull(), F.col("n_words")).otherwise(
-                F.size(_words(F.coalesce("text", F.lit(""))))).cast("long"))
-            .withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & ~depleted))
+        "common", F.xxhash64(_normalised(line))) | (F.size(_words(line)) < MIN_LINE_WORDS)), "\n")
+    return judged.withColumn("text", F.when(F.col("common").isNull(), F.col("text")).otherwise(left))
 
 
 def apply_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -143,13 +159,12 @@ def apply_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     without the common lines; the counts are of the text as given. Null and empty texts have no
     words and fail. Rows without a host are judged together as one host.
     """
-    return _judged(docs, host).select("row.doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                      "n_repeat_words", "n_words_left", "base_failed", "kept")
+    return _judged(docs, host).select("row.doc_id", "text", *VERDICT_COLUMNS)
 
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the rules keep it."""
-    return apply_line_rules(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text")
+    return judge_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def keep_documents_that_pass(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

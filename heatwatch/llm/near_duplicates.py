@@ -266,14 +266,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates, that with the least doc_id.
 
-    A row without a doc_id is known by its text, and stays only if no row with one is
-    near it. Of rows that repeat both doc_id and text, one stays. Texts without words
-    are in no group.
+    A row without a doc_id, or with one that another text has as well, is known by its text, and
+    stays only if no other row is near it. Of rows that repeat both doc_id and text, one stays.
+    Texts without words are in no group.
     """
     # Numbers from 2^62 on stand for missing ids, so that given ids are less.
     by_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").rlike(r"\S"), by_text))
-    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), "text")
+    given = F.col("doc_id").cast("long").alias("given")
+    shared = stored(docs.select(given, F.xxhash64("text").alias("text")).where("given is not null").groupBy("given").agg(
+        F.min("text").alias("least"), F.max("text").alias("most")).where("least < most").select("given", F.lit(True).alias("shared")),
+        "near-duplicates-shared-ids")
+    alone = F.when(F.col("shared").isNull(), F.col("given"))
+    doc_id = F.coalesce(alone, F.when(F.col("text").rlike(r"\S"), by_text))
+    rows = docs.select(F.struct("*").alias("row"), given, "text").join(shared, "given", "left").select("row", doc_id.alias("doc_id"), "text")
     groups = near_duplicates(rows.select("doc_id", "text")).where("doc_id is not null").groupBy("doc_id").agg(
         F.min("kept").alias("kept"), F.count("*").alias("copies"))
     marked = stored(groups.where("not kept or copies > 1"), "near-duplicates-marked")

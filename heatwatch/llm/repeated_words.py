@@ -153,13 +153,15 @@ def cut_repeated_words(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     What is left of a text keeps its layout, with a line break for each cut.
     """
     ranges = repeated_ranges(with_row_key(docs), WORDS, WINDOW_WORDS, TRIGGER_WORDS, repeated_windows, "repeated-words")
-    key = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    marked = docs.withColumn("_key", key).join(ranges.toDF("_key", "_ranges"), "_key", "left").drop("_key")
+    # Longer than any name in the table, so that no column is lost.
+    name = max(docs.columns, key=len)
+    key, found_in = f"{name}_key", f"{name}_ranges"
+    marked = docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text")).join(ranges.toDF(key, found_in), key, "left").drop(key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = part.column("text").to_pylist()
-            for i, found in enumerate(part.column("_ranges").to_pylist()):
+            for i, found in enumerate(part.column(found_in).to_pylist()):
                 if found:
                     data, offsets = text_bytes(pa.array([texts[i]]))
                     starts, ends, _ = word_bounds(data, offsets)
@@ -167,6 +169,6 @@ def cut_repeated_words(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
                     texts[i] = b"\n".join(data[starts[a]:ends[b - 1]].tobytes() for a, b in
                                           zip(edges[::2], edges[1::2], strict=True)).decode()
             at = part.schema.get_field_index("text")
-            yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).drop_columns("_ranges")
+            yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).drop_columns(found_in)
 
     return marked.mapInArrow(cut, docs.schema)

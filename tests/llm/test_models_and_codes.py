@@ -143,3 +143,11 @@ def test_scorers_of_odd_texts_and_without_labels(spark):
         assert len(found) == len(ODD_TEXTS) and found[0].lang_pred == found[1].lang_pred == found[2].lang_pred == "und"
         model = compression_quality.fit(texts, [t == "en" for t in labels])
         assert all(0 <= r.score <= 1 for r in compression_quality.score_quality(docs, model).collect())
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = language_id.fit(["the cat and the dog", "le chat et le chien"] * 3, ["en", "fr"] * 3)
+    texts = ["½ ² ①", None, "", "12_3 !", "the dog", "① le chat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs, model).collect()}
+    assert got == {0: "und", 1: "und", 2: "und", 3: "und", 4: "en", 5: "fr"}

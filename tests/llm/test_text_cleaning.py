@@ -95,6 +95,13 @@ def test_one_row_of_each_group_is_kept(spark):
     assert sorted(got, key=str) == sorted([(1, a), (None, b), (3, c), (None, ""), (None, "")], key=str)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    """Made-up table in which one id stands for two texts."""
+    a, b = _text(31, 80), _text(32, 80)
+    docs = spark.createDataFrame([(1, a), (5, a), (5, b)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.keep_one_of_each_group(spark, docs, "").collect())) == [(1, a), (5, b)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert component_roots(links).agg(F.count("*"), F.max("root")).first() == (61, 0)
@@ -112,6 +119,27 @@ def test_line_rules_count_and_judge(docs):
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_symbols_and_repeated_lines_are_counted(spark):
+    """Made-up texts; a line of white space is no line, and case and spaces tell lines apart."""
+    rows = [(1, "a # b\n|x|\na # b\n \n \na # b \n<|é|>\n%"), (2, None), (3, "same\nsame\nSame\n\n"), (4, "$$ ** && no")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_symbols, r.n_dup_lines) for r in line_rules.judge_documents(docs.withColumn("source", F.lit("s"))).collect()}
+    assert got == {1: (10, 1), 2: (0, 0), 3: (0, 1), 4: (6, 0)}
+
+
+def test_common_statements_of_code_stay(spark):
+    """Made-up host of source files, and one banner that all of them have."""
+    rows = [(i, f"generated by our tool\nvalue {i} = compute({i})\nreturn x\n}}", "code") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in line_rules.apply_line_rules(docs).collect()}
+    assert texts == {i: f"value {i} = compute({i})\nreturn x\n}}" for i in range(300)}
+
+
+def test_verdicts_are_the_same_without_texts(docs):
+    whole = line_rules.apply_line_rules(docs).drop("text")
+    assert sorted(map(str, line_rules.judge_documents(docs).collect())) == sorted(map(str, whole.collect()))
+
+
 def test_common_lines_go_and_copies_stay(spark):
     """Made-up host: a footer on many different pages, and many copies of one other page."""
     pages = [(i, _text(i, 60) + "\nSubscribe to " + "our letter".upper() * (i % 2) + "our letter" * (1 - i % 2), "host") for i in range(40)]
