@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from heatwatch.functions import (
-    EXTREME_HEAT_THRESHOLD, alert_banner, degrees_label, legend_band, percent_label, ratio_label,
+    EXTREME_HEAT_THRESHOLD, alert_banner, degrees_label, legend_band, nan_to_null, percent_label, ratio_label,
     strip_whitespace, temperature_color,
 )
 from heatwatch.operators.ordered import with_position
 
 
 def _extreme_struct(hottest: bool, extra: list[str] = ("province", "temperature")) -> Column:
-    t = F.col("temperature")
+    t = nan_to_null("temperature")
     key = t if hottest else -t
     ordered = F.struct(key.alias("_k"), F.col("timestamp").alias("_ts"), F.col("id").alias("_id"),
                        *[F.col(c).alias(c) for c in extra])
@@ -84,7 +84,7 @@ def avg_humidity(selected: DataFrame) -> DataFrame:
 
 def extreme_heat_alerts(selected: DataFrame, threshold: float = EXTREME_HEAT_THRESHOLD) -> DataFrame:
     """Rows whose stored temperature is at least ``threshold``; heat_level is ignored."""
-    return (selected.filter(F.col("temperature") >= F.lit(float(threshold)))
+    return (selected.filter(nan_to_null("temperature") >= F.lit(float(threshold)))
             .select("province", "temperature", "timestamp"))
 
 
@@ -92,13 +92,13 @@ def hidden_heat_alerts(selected: DataFrame, threshold: float = EXTREME_HEAT_THRE
     """Rows whose feels-like temperature reaches ``threshold`` while the stored
     temperature does not (or is missing): humid heat the temperature alert misses."""
     t = F.lit(float(threshold))
-    hidden = (F.col("feels_like") >= t) & ~F.coalesce(F.col("temperature") >= t, F.lit(False))
+    hidden = (nan_to_null("feels_like") >= t) & ~F.coalesce(nan_to_null("temperature") >= t, F.lit(False))
     return selected.filter(hidden).select("province", "temperature", "feels_like", "humidity", "timestamp")
 
 
 def extreme_heat_count(selected: DataFrame, threshold: float = EXTREME_HEAT_THRESHOLD) -> DataFrame:
     """Number of alerting rows; no row when there are none."""
-    n = selected.agg(F.count_if(F.col("temperature") >= F.lit(float(threshold))).alias("n"))
+    n = selected.agg(F.count_if(nan_to_null("temperature") >= F.lit(float(threshold))).alias("n"))
     return n.filter(F.col("n") > 0)
 
 
@@ -202,7 +202,7 @@ def display_labels(latest: DataFrame, locations: DataFrame,
     reads ``12 / 25`` against the distinct stripped place names.
     """
     agg = latest.agg(*extreme_aggregates(), F.count(F.lit(1)).alias("active"),
-                     F.count_if(F.col("temperature") >= F.lit(float(threshold))).alias("alerts"))
+                     F.count_if(nan_to_null("temperature") >= F.lit(float(threshold))).alias("alerts"))
     return agg.filter(F.col("active") > 0).select(
         degrees_label(F.col("_hot.temperature")).alias("hottest_label"),
         degrees_label(F.col("_cool.temperature")).alias("coolest_label"),

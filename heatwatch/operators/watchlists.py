@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from heatwatch.functions import EXTREME_HEAT_THRESHOLD
+from heatwatch.functions import EXTREME_HEAT_THRESHOLD, nan_to_null
 from heatwatch.operators import dashboard
 
 
@@ -37,7 +37,7 @@ def watchlist_kpis(latest: DataFrame, watchlists: DataFrame,
     selected = select_latest(latest, watchlists)
     agg = selected.groupBy("watchlist_id").agg(
         F.count(F.lit(1)).alias("active"), *dashboard.extreme_aggregates(),
-        F.count_if(F.col("temperature") >= F.lit(float(threshold))).alias("alerts"))
+        F.count_if(nan_to_null("temperature") >= F.lit(float(threshold))).alias("alerts"))
     return agg.select(
         "watchlist_id", "active",
         F.col("_hot.province").alias("hottest_province"),
@@ -51,7 +51,7 @@ def watchlist_alerts(latest: DataFrame, watchlists: DataFrame,
                      threshold: float = EXTREME_HEAT_THRESHOLD) -> DataFrame:
     """Selection and de-duplication first, then the threshold."""
     selected = select_latest(latest, watchlists)
-    return (selected.filter(F.col("temperature") >= F.lit(float(threshold)))
+    return (selected.filter(nan_to_null("temperature") >= F.lit(float(threshold)))
             .select("watchlist_id", "province", "temperature", "timestamp"))
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwatch.operators import arrivals, forecast, timeline
+from heatwatch.operators import arrivals, forecast, periods, timeline
 from heatwatch.operators.consolidate import consolidate
 from heatwatch.plans.cleaning import WS_SQL
 from heatwatch.plans.tables import read_table
@@ -86,3 +86,26 @@ FROM l GROUP BY hour
 def forecast_next_day(spark: SparkSession, data_dir: str, cut: dt.datetime | None = None) -> DataFrame:
     """Every province's expected temperature in each of the 24 hours after ``cut``."""
     return forecast.forecast_next_day(read_table(spark, data_dir, "history"), cut)
+
+
+def period_temperature_report(spark: SparkSession, data_dir: str, periods_asked: list[tuple[dt.date, dt.date]] | None = None,
+                              target: str | None = None) -> DataFrame:
+    """Temperature quantiles of weeks and months, or of ``periods_asked``, from stored daily summaries."""
+    path = target or job_dir(spark, "daily-summaries")
+    periods.refresh_daily_summaries(read_table(spark, data_dir, "history"), path)
+    return periods.period_report(periods.read_daily_summaries(spark, path), periods_asked)
+
+
+PERIOD_TEMPERATURE_REPORT_SQL = """
+WITH u AS (SELECT province, temperature, CAST("timestamp" AS DATE) AS day FROM history
+           WHERE province IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+p AS (SELECT CAST(date_trunc('month', day) AS DATE) AS first_day, last_day(day) AS last_day, province, temperature FROM u
+      UNION ALL SELECT CAST(date_trunc('week', day) AS DATE), CAST(date_trunc('week', day) + INTERVAL 6 DAY AS DATE), province, temperature FROM u),
+g AS (SELECT first_day, last_day, province, province AS name, temperature FROM p
+      UNION ALL SELECT first_day, last_day, NULL, province, temperature FROM p),
+r AS (SELECT *, row_number() OVER w AS nth, count(*) OVER (PARTITION BY first_day, last_day, province) AS total
+      FROM g WINDOW w AS (PARTITION BY first_day, last_day, province ORDER BY temperature))
+SELECT first_day, last_day, province, count(*) AS n, count(DISTINCT name) AS provinces,
+  min(temperature) FILTER (WHERE nth * 100 >= total * 50) AS p50, min(temperature) FILTER (WHERE nth * 100 >= total * 90) AS p90
+FROM r GROUP BY first_day, last_day, province
+"""

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatwatch.operators import watchlists as ops
 from heatwatch.operators.latest import latest_per_location
-from heatwatch.plans.dashboard import LATEST_CTE, _EXPECTED_SQL
+from heatwatch.operators.pages import PAGE_COLUMNS, PAGE_PARTS, dashboard_pages
+from heatwatch.plans.dashboard import LATEST_CTE, _EXPECTED_SQL, _RAMP_SQL, _RATIO_SQL
 from heatwatch.plans.tables import read_table
+from heatwatch.session import job_dir
+from heatwatch.sources.versions import publish, read_current
 
 _SELECTION_CTE = """
 names AS (
@@ -110,3 +113,32 @@ SELECT watchlist_id,
   province, temperature
 FROM sel
 """
+
+
+def publish_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the whole dashboard page of every watchlist, and that of all provinces.
+
+    All pages come from one latest view, stored as ``pages``. Its parts become the tables ``alerts``, ``ranking``,
+    ``map_points`` and ``details``. With the same ``out_dir``, the next refresh replaces them and shows new history.
+    """
+    root = (out_dir or job_dir(spark, "dashboards")).rstrip("/")
+    found = dashboard_pages(*_inputs(spark, data_dir)).select(*PAGE_COLUMNS)
+    publish(found, f"{root}/pages")
+    pages = read_current(spark, f"{root}/pages", found.schema)
+    for name, (shown, columns) in PAGE_PARTS.items():
+        publish(pages.where(shown).select(*columns), f"{root}/{name}")
+    return pages
+
+
+PUBLISH_DASHBOARDS_SQL = f"""
+WITH {LATEST_CTE}, {_SELECTION_CTE},
+pages AS (SELECT CAST(NULL AS BIGINT) AS watchlist_id, * FROM latest UNION ALL SELECT * FROM sel),
+t AS (SELECT * REPLACE (CASE WHEN NOT isnan(temperature) THEN temperature END AS temperature) FROM pages),
+b AS (SELECT *, {_RATIO_SQL} AS r, min(temperature) OVER (PARTITION BY watchlist_id) AS low,
+             max(temperature) OVER (PARTITION BY watchlist_id) AS high FROM t)
+SELECT * EXCLUDE (r, low, high),
+  row_number() OVER (PARTITION BY watchlist_id ORDER BY temperature DESC NULLS LAST, province NULLS LAST) AS rank,
+  coalesce(temperature >= 38, false) AS alert, temperature * 1500.0 AS elevation, {_RAMP_SQL} AS color,
+  CASE WHEN temperature IS NULL THEN NULL WHEN high = low THEN 0.0 ELSE (temperature - low) / (high - low) END AS rel
+FROM b
+"""

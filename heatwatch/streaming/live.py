@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from heatwatch.functions import EXTREME_HEAT_THRESHOLD
+from heatwatch.functions import EXTREME_HEAT_THRESHOLD, nan_to_null
 from heatwatch.operators import validate as val
 from heatwatch.operators.dashboard import filter_locations
 from heatwatch.operators.stage import stage_readings
@@ -46,7 +46,7 @@ def publish_alerts(path: str, threshold: float = EXTREME_HEAT_THRESHOLD,
     default); selection is applied to the latest rows, before the threshold.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (filter_locations(batch, names).filter(F.col("temperature") >= F.lit(float(threshold)))
+        (filter_locations(batch, names).filter(nan_to_null("temperature") >= F.lit(float(threshold)))
          .select("province", "temperature", "timestamp")
          .write.mode("overwrite").parquet(path))
     return write

@@ -7,14 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from heatwatch.operators import arrivals
+from heatwatch.operators import arrivals, dashboard, periods
 from heatwatch.operators.consolidate import consolidate
-from heatwatch.operators.dashboard import kpi_summary
 from heatwatch.operators.latest import latest_per_location
 from heatwatch.operators.slots import read_slots
 from heatwatch.operators.timeline import dashboard_timeline
 from heatwatch.plans import history as jobs
-from heatwatch.plans import loads
+from heatwatch.plans import loads, watchlists
 from heatwatch.plans.tables import read_table
 from heatwatch.schemas import HISTORY
 from heatwatch.sources.versions import publish, read_current
@@ -73,7 +72,7 @@ def test_consolidating_again_changes_nothing(spark, data_root):
 def test_last_hour_of_the_timeline_is_the_current_dashboard(spark, data_root):
     history = _history(spark, data_root)
     last = dashboard_timeline(history).orderBy(F.desc("hour")).first()
-    now = kpi_summary(latest_per_location(history)).first()
+    now = dashboard.kpi_summary(latest_per_location(history)).first()
     assert (last.active, last.hottest_province, last.hottest_temperature, last.coolest_province, last.avg_humidity) == (
         now.active, now.hottest_province, now.hottest_temperature, now.coolest_province, now.avg_humidity)
 
@@ -142,3 +141,35 @@ def test_one_notification_for_each_change(spark, bounds):
     # The last batch runs again, as after a failure.
     notifications.notify_changes(root)(part, len(bounds))
     assert sorted((r.id, r.event) for r in notifications.read_events(spark, root).collect()) == want
+
+
+def test_a_refresh_shows_new_history_on_all_pages(spark, data_root):
+    out = _folder("dashboards")
+    for name in ("sf0.001", "odd"):
+        pages = watchlists.publish_dashboards(spark, os.path.join(data_root, name), out)
+        alerts = read_current(spark, f"{out}/alerts", pages.select("watchlist_id", "province", "temperature", "timestamp").schema)
+        assert spark_rows(alerts) == spark_rows(pages.where("alert").select(*alerts.columns))
+    assert spark_rows(pages) == duck_rows(duck(os.path.join(data_root, "odd")), watchlists.PUBLISH_DASHBOARDS_SQL)
+
+
+def test_any_period_is_answered_from_daily_summaries(spark):
+    """Made-up readings of three days, of which one is loaded again with a late reading."""
+    path, days = _folder("summaries"), [dt.date(2025, 3, 31), dt.date(2025, 4, 1), dt.date(2025, 4, 2)]
+    rows = [("A", dt.datetime.combine(day, dt.time(i)), float(i)) for day in days for i in range(10)]
+    schema = "province string, timestamp timestamp_ntz, temperature double"
+    odd = [(None, rows[0][1], 90.0), ("A", None, 90.0), ("A", rows[0][1], None), ("A", rows[0][1], float("nan"))]
+    periods.refresh_daily_summaries(spark.createDataFrame(rows + odd, schema), path)
+    late = [r for r in rows if r[1].date() == days[1]] + [("B", dt.datetime.combine(days[1], dt.time(3)), 50.0)]
+    periods.refresh_daily_summaries(spark.createDataFrame(late, schema), path)
+    got = periods.period_report(periods.read_daily_summaries(spark, path), [(days[1], days[2]), (days[0], days[0]), (dt.date(2020, 1, 1), dt.date(2020, 1, 2))])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (days[1], days[2], "A", 20, 1, 4.0, 8.0), (days[1], days[2], "B", 1, 1, 50.0, 50.0), (days[1], days[2], None, 21, 2, 5.0, 9.0),
+        (days[0], days[0], "A", 10, 1, 4.0, 8.0), (days[0], days[0], None, 10, 1, 4.0, 8.0)], key=str)
+
+
+def test_a_reading_that_is_no_number_is_not_hot(spark):
+    rows = [(1, "A", None, float("nan"), 50, float("nan")), (2, "B", None, 39.0, 60, 40.0)]
+    latest = spark.createDataFrame(rows, "id long, province string, timestamp timestamp_ntz, temperature double, humidity int, feels_like double")
+    assert [r.province for r in dashboard.extreme_heat_alerts(latest).collect()] == ["B"]
+    assert dashboard.hottest_location(latest).first().province == "B"
+    assert dashboard.extreme_heat_count(latest).first().n == 1 and dashboard.hidden_heat_alerts(latest).count() == 0
