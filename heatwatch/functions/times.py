@@ -36,6 +36,16 @@ def ntz_epoch_micros(c) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, col_of(c))
 
 
+def local_hour(c) -> Column:
+    """Whole hours from 1970 to the hour that a zone-less time lies in."""
+    return F.floor(ntz_epoch_micros(c) / 3_600_000_000)
+
+
+def local_hour_start(c) -> Column:
+    """The zone-less time at which an hour numbered by ``local_hour`` begins."""
+    return F.lit(_EPOCH_NTZ.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(hours=col_of(c).cast("int"))
+
+
 def format_last_sync(c) -> Column:
     """``01 Apr 2024 · 11:03``; null gives ``No data yet``."""
     return F.coalesce(F.date_format(col_of(c), SYNC_FORMAT), F.lit(NO_DATA_LABEL))

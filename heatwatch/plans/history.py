@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwatch.operators import arrivals, forecast, periods, timeline
+from heatwatch.operators import arrivals, forecast, hourly, periods, timeline
 from heatwatch.operators.consolidate import consolidate
 from heatwatch.plans.cleaning import WS_SQL
 from heatwatch.plans.tables import read_table
@@ -109,3 +109,20 @@ SELECT first_day, last_day, province, count(*) AS n, count(DISTINCT name) AS pro
   min(temperature) FILTER (WHERE nth * 100 >= total * 50) AS p50, min(temperature) FILTER (WHERE nth * 100 >= total * 90) AS p90
 FROM r GROUP BY first_day, last_day, province
 """
+
+
+def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An evenly spaced hourly temperature series for every province, missed hours filled in."""
+    return hourly.hourly_temperatures(read_table(spark, data_dir, "history"))
+
+
+HOURLY_TEMPERATURE_SERIES_SQL = """
+WITH r AS (SELECT province, date_trunc('hour', "timestamp") AS h, count(*) AS n, avg(temperature) AS t FROM history
+           WHERE province IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature) GROUP BY ALL),
+s AS (SELECT province, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS hour FROM r GROUP BY province),
+b AS (SELECT s.*, e.h AS a, e.t AS ta, e.n FROM s ASOF JOIN r e ON s.province = e.province AND s.hour >= e.h),
+c AS (SELECT b.*, e.h AS z, e.t AS tz FROM b ASOF JOIN r e ON b.province = e.province AND b.hour <= e.h)
+SELECT province, hour, CASE WHEN a = z THEN n ELSE 0 END AS n,
+  CASE WHEN a = z THEN ta ELSE ta + (tz - ta) * date_diff('hour', a, hour) / date_diff('hour', a, z) END AS temperature,
+  greatest(date_diff('hour', a, z) - 1, 0) AS gap FROM c
+"""

@@ -17,7 +17,7 @@ from heatwatch.plans.tables import read_table
 from heatwatch.schemas import HISTORY, RESPONSES, STAGED
 from heatwatch.session import job_dir
 from heatwatch.sources.staging import JSON_OPTIONS, read_json_batch
-from heatwatch.streaming import etl, live, notifications
+from heatwatch.streaming import etl, live, notifications, outages
 from heatwatch.streaming.sources import run_available, stream_table
 
 
@@ -122,3 +122,23 @@ a AS (SELECT *, coalesce(temperature >= 38 AND NOT isnan(temperature), false) AS
 e AS (SELECT *, lag(hot, 1, false) OVER (PARTITION BY province ORDER BY id) AS was_hot FROM a)
 SELECT id, province, CASE WHEN hot THEN 'raised' ELSE 'cleared' END AS event, temperature, "timestamp" FROM e WHERE hot <> was_hot
 """
+
+
+def place_outages_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every unbroken outage of a monitored place, corrected when late responses land."""
+    root = (out_dir or job_dir(spark, "place-outages")).rstrip("/")
+    runs, locations = (read_table(spark, data_dir, name) for name in ("runs", "locations"))
+    outages.follow_outages(_responses_stream(spark, data_dir), runs, locations, root)
+    return outages.read_outages(spark, root, runs, locations)
+
+
+PLACE_OUTAGES_STREAM_SQL = f"""
+WITH {VERDICT_CTE},
+a AS (SELECT u.run_id, l.location_id, v.fetched_at, v.reason, v.run_id IS NOT NULL AND v.reason IS NULL AS served
+      FROM runs u CROSS JOIN locations l LEFT JOIN v ON v.run_id = u.run_id AND v.location_id = l.location_id),
+b AS (SELECT *, count(*) FILTER (WHERE served) OVER (PARTITION BY location_id ORDER BY run_id) AS nth FROM a),
+o AS (SELECT location_id, nth, min(run_id) AS first_run_id, max(run_id) AS last_run_id, count(*) AS missed, count(reason) AS rejected
+      FROM b WHERE NOT served GROUP BY location_id, nth)
+SELECT o.location_id, first_run_id, last_run_id, missed, rejected, b.fetched_at AS recovered_at
+FROM o LEFT JOIN b ON served AND b.location_id = o.location_id AND b.nth = o.nth + 1
+"""
