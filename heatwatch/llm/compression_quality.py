@@ -101,14 +101,17 @@ def fit(texts: list[str], good: list[bool]) -> QualityModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
-    """(good, text): the beginnings of up to 2000 texts of each label, chosen by their doc_id's hash."""
+    """(good, text): a part of up to 2000 texts of each label; texts and parts are chosen by their hash."""
     marked = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select(
         "doc_id", (F.col(label) == 1).alias("good"), F.xxhash64("doc_id").alias("at"))
     # Each label keeps one id in each of 2000 cells, so the table to broadcast has 4000 rows at most.
     chosen = marked.groupBy("good", F.pmod("at", F.lit(SAMPLE_TEXTS)).alias("cell")).agg(
         F.min_by("doc_id", "at").alias("doc_id")).select("doc_id", "good")
-    return (docs.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").select("good", "text").orderBy("good", "text").limit(2 * SAMPLE_TEXTS))
+    # The part may begin anywhere, so that a model doesn't learn from beginnings alone.
+    starts = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    part = F.substr("text", (F.pmod(F.xxhash64("text"), starts) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    return (docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("good", part.alias("text"))
+            .orderBy("good", "text").limit(2 * SAMPLE_TEXTS))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

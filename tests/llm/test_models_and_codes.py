@@ -151,3 +151,15 @@ def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs, model).collect()}
     assert got == {0: "und", 1: "und", 2: "und", 3: "und", 4: "en", 5: "fr"}
+
+
+def test_quality_is_learnt_from_all_parts_of_long_texts(spark):
+    """Made-up texts with a long common beginning: what tells them apart comes later."""
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(
+        F.repeat(F.lit("same "), 2000), F.repeat(F.concat(F.col("id").cast("string"), F.lit(" end ")), 20000)).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    parts = compression_quality.labelled_sample(docs, labels).collect()
+    assert len(parts) == 40 and all(len(r.text) == compression_quality.SAMPLE_CHARS for r in parts)
+    assert sum("end" in r.text for r in parts) > 30
+    short = docs.withColumn("text", F.lit("ab"))
+    assert {r.text for r in compression_quality.labelled_sample(short, labels).collect()} == {"ab"}
