@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwatch.operators import arrivals, forecast, hourly, periods, timeline
+from heatwatch.operators import arrivals, forecast, heat_regions, hourly, periods, timeline
 from heatwatch.operators.consolidate import consolidate
 from heatwatch.plans.cleaning import WS_SQL
+from heatwatch.plans.ingest import metres_sql
 from heatwatch.plans.tables import read_table
 from heatwatch.schemas import FULL_COLUMNS, HISTORY, HISTORY_COLUMNS
 from heatwatch.session import job_dir
@@ -126,3 +127,19 @@ SELECT province, hour, CASE WHEN a = z THEN n ELSE 0 END AS n,
   CASE WHEN a = z THEN ta ELSE ta + (tz - ta) * date_diff('hour', a, hour) / date_diff('hour', a, z) END AS temperature,
   greatest(date_diff('hour', a, z) - 1, 0) AS gap FROM c
 """
+
+
+def regional_heat_waves(spark: SparkSession, data_dir: str, threshold: float = 38.0, radius_m: int = 25_000) -> DataFrame:
+    """Extreme-heat readings of neighbouring places and days, joined into regional heat waves."""
+    return heat_regions.regional_heat_waves(read_table(spark, data_dir, "history"), threshold, radius_m)
+
+
+REGIONAL_HEAT_WAVES_SQL = f"""
+WITH RECURSIVE h AS (SELECT id, province, temperature, latitude, longitude, CAST("timestamp" AS DATE) AS day FROM history
+  WHERE temperature >= 38 AND NOT isnan(temperature) AND "timestamp" IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+l AS (SELECT a.id AS a, b.id AS b FROM h a JOIN h b ON abs(a.day - b.day) <= 1
+      WHERE {metres_sql('a', 'b', 'latitude', 'longitude')} <= 25000),
+c AS (SELECT id, id AS reached FROM h UNION SELECT c.id, l.b FROM c JOIN l ON l.a = c.reached)
+SELECT wave_id, min(day) AS first_day, max(day) AS last_day, count(*) AS readings, count(DISTINCT province) AS provinces, max(temperature) AS peak
+FROM h JOIN (SELECT id, min(reached) AS wave_id FROM c GROUP BY id) USING (id) GROUP BY wave_id
+"""

@@ -10,6 +10,8 @@ import tempfile
 
 import pytest
 
+from heatwatch.operators.components import smallest_reachable
+from heatwatch.operators.heat_regions import regional_heat_waves
 from heatwatch.operators.hourly import hourly_temperatures
 from heatwatch.operators.weather_map import complete_weather_map
 from heatwatch.plans.streams import PLACE_OUTAGES_STREAM_SQL
@@ -102,3 +104,25 @@ def test_landing_order_does_not_change_outages(spark, data_root):
     for part in (2, 0, 1):
         take(responses.where(f"pmod(hash(run_id, location_id, landed_at), 3) = {part}"), part)
     assert spark_rows(outages.read_outages(spark, root, runs, places)) == duck_rows(duck(data_dir), PLACE_OUTAGES_STREAM_SQL)
+
+
+def test_heat_waves_spread_over_places_and_days(spark):
+    """Made-up readings: one wave crosses the date line day by day, others are too far, too late or not hot."""
+    def row(key, day, lat, lon, temperature=40.0, province="A"):
+        return key, province, AT + dt.timedelta(days=day, hours=23 * (key % 2)), temperature, lat, lon
+
+    rows = [row(9, 0, 0.0, 179.9), row(8, 1, 0.0, -179.9, 41.0, "B"), row(7, 2, 0.0, -179.7, province=None), row(6, 4, 0.0, -179.7),
+            row(5, 2, 0.3, -179.7), row(4, 2, 0.0, -179.8, 37.9), row(3, 1, 0.0, -179.9, float("nan")), row(2, 1, None, 0.0), row(1, 1, float("nan"), 0.0)]
+    history = spark.createDataFrame(rows, "id long, province string, timestamp timestamp_ntz, temperature double, latitude double, longitude double")
+    first = AT.date()
+    assert sorted(tuple(r) for r in regional_heat_waves(history).collect()) == [
+        (5, first + dt.timedelta(days=2), first + dt.timedelta(days=2), 1, 1, 40.0),
+        (6, first + dt.timedelta(days=4), first + dt.timedelta(days=4), 1, 1, 40.0),
+        (7, first, first + dt.timedelta(days=2), 3, 2, 41.0)]
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    order = random.Random(3).sample(range(100, 200), 100)
+    chain = list(zip(order, order[1:], strict=False)) + [(1, 1), (300, 301)]
+    got = {r.a: r.to for r in smallest_reachable(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert got == {**dict.fromkeys(order, 100), 1: 1, 300: 300, 301: 300}
