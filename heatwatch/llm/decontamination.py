@@ -37,7 +37,9 @@ MIN_ITEM_WORDS = 5
 # The sums of the decomposition come from this many tasks, whatever the benchmark's size.
 SVD_TASKS = 4
 ITEMS_PER_PRODUCT = 4096
-PASSAGES_PER_PRODUCT = 8192
+# So few that the vectors of a block stay in a processor's cache.
+PASSAGES_PER_BLOCK = 1024
+CANDIDATES_PER_BLOCK = 8192
 
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
@@ -174,25 +176,27 @@ def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> It
     nothing = len(index.weighted) - 1
     terms = np.full((first[-1], size), nothing, np.int32)
     terms[first[row] + at // size, at % size] = np.where(known >= 0, known, nothing)
-    steps = index.weighted[terms[:, 0]]
-    for column in range(1, size):
-        steps += index.weighted[terms[:, column]]
     n_known = (terms != nothing).sum(axis=1)
+    # The last step is empty: it stands for those behind the end of a row.
+    steps = np.zeros((len(terms) + 1, index.weighted.shape[1]), np.float32)
+    for start in range(0, len(terms), PASSAGES_PER_BLOCK):
+        block = steps[start:start + PASSAGES_PER_BLOCK]
+        for column in terms[start:start + PASSAGES_PER_BLOCK].T:
+            block[:len(column)] += index.weighted[column]
     while True:
         owner = np.repeat(np.arange(len(n_words)), n_steps)
         items = np.flatnonzero(index.steps == size)
         if len(items):
-            passages, passage_known = steps.copy(), n_known.copy()
-            for i in range(1, PASSAGE_STEPS):
-                same = np.flatnonzero(owner[i:] == owner[:-i])
-                passages[same] += steps[same + i]
-                passage_known[same] += n_known[same + i]
+            following = np.arange(len(owner)) + np.arange(PASSAGE_STEPS)[:, None]
+            following = np.where(following < first[owner + 1], following, len(owner))
             # With fewer words of the benchmark no item of this length has enough in common.
-            likely = np.flatnonzero(3 * passage_known >= 2 * size)
-            for start in range(0, len(likely), PASSAGES_PER_PRODUCT):
-                part = likely[start:start + PASSAGES_PER_PRODUCT]
-                near = passages[part]
-                near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
+            likely = np.flatnonzero(3 * np.append(n_known, 0)[following].sum(axis=0) >= 2 * size)
+            for start in range(0, len(likely), PASSAGES_PER_BLOCK):
+                part = likely[start:start + PASSAGES_PER_BLOCK]
+                near = steps[part]
+                for step in following[1:, part]:
+                    near += steps[step]
+                near /= np.maximum(np.sqrt(np.einsum("ij,ij->i", near, near)), 1e-9)[:, None]
                 for i in range(0, len(items), ITEMS_PER_PRODUCT):
                     some = items[i:i + ITEMS_PER_PRODUCT]
                     passage, item = np.nonzero(near @ index.vectors[some].T >= MIN_COSINE)
@@ -204,19 +208,21 @@ def _near_passages(index: Benchmark, found: np.ndarray, words: np.ndarray) -> It
         pairs = -(-n_steps // 2)
         at_pair = np.concatenate([[0], np.cumsum(pairs)])
         owner = np.repeat(np.arange(len(n_words)), pairs)
-        left = first[owner] + 2 * (np.arange(at_pair[-1]) - at_pair[owner])
-        both = np.flatnonzero(left + 1 < first[owner + 1])
-        merged, merged_known = steps[left], n_known[left]
-        merged[both] += steps[left[both] + 1]
-        merged_known[both] += n_known[left[both] + 1]
-        steps, n_known, n_steps, first, size = merged, merged_known, pairs, at_pair, 2 * size
+        left = np.append(first[owner] + 2 * (np.arange(at_pair[-1]) - at_pair[owner]), len(n_known))
+        right = np.append(np.where(left[:-1] + 1 < first[owner + 1], left[:-1] + 1, len(n_known)), len(n_known))
+        n_known = np.append(n_known, 0)
+        n_known = (n_known[left] + n_known[right])[:-1]
+        merged = steps[left]
+        for start in range(0, len(merged), PASSAGES_PER_BLOCK):
+            merged[start:start + PASSAGES_PER_BLOCK] += steps[right[start:start + PASSAGES_PER_BLOCK]]
+        steps, n_steps, first, size = merged, pairs, at_pair, 2 * size
 
 
 def _with_common_words(index: Benchmark, found: np.ndarray, words: np.ndarray,
                        passages: tuple[np.ndarray, ...]) -> Iterator[tuple[int, ...]]:
     """Row, item, and first and last word to compare, where enough of the item's words occur in any order."""
-    for at in range(0, len(passages[0]), PASSAGES_PER_PRODUCT):
-        row, first, length, item = (x[at:at + PASSAGES_PER_PRODUCT] for x in passages)
+    for at in range(0, len(passages[0]), CANDIDATES_PER_BLOCK):
+        row, first, length, item = (x[at:at + CANDIDATES_PER_BLOCK] for x in passages)
         n_words = np.diff(index.bounds)[item]
         begin = np.maximum(words[row], words[row] + first - n_words)
         end = np.minimum(words[row + 1], words[row] + first + length + n_words)
@@ -224,7 +230,9 @@ def _with_common_words(index: Benchmark, found: np.ndarray, words: np.ndarray,
         near = index.place[found[place]]
         wanted, place = flat_ranges(index.bounds[item], n_words)
         n_terms = len(index.weighted)
-        common = np.isin(wanted * n_terms + index.terms[place], (owner * n_terms + near)[near >= 0])
+        there = np.append(np.sort((owner * n_terms + near)[near >= 0]), -1)
+        asked = wanted * n_terms + index.terms[place]
+        common = there[np.searchsorted(there[:-1], asked)] == asked
         enough = np.bincount(wanted[common], minlength=len(row)) >= SIMILAR_SHARE * n_words
         yield from zip(*(x[enough].tolist() for x in (row, item, begin, end)), strict=True)
 
