@@ -16,9 +16,8 @@ from heatwatch.plans.ingest import INGEST_COVERAGE_SQL, STAGED_SELECT_SQL, VERDI
 from heatwatch.plans.tables import read_table
 from heatwatch.schemas import HISTORY, RESPONSES, STAGED
 from heatwatch.session import job_dir
-from heatwatch.sources.staging import JSON_OPTIONS, read_json_batch
-from heatwatch.streaming import etl, live, notifications, outages
-from heatwatch.streaming.sources import run_available, stream_table
+from heatwatch.streaming import etl, live, notifications, outages, responses
+from heatwatch.streaming.sources import stream_table
 
 
 def _responses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +72,8 @@ LIVE_HEAT_ALERTS_STREAM_SQL = EXTREME_HEAT_ALERTS_SQL
 def stream_reject_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running count of distinct rejected responses per reason."""
     root = (out_dir or job_dir(spark, "reject-counts")).rstrip("/")
-    result = live.reject_counts(_responses_stream(spark, data_dir))
-    live.run_complete(result, live.publish_table(f"{root}/counts"), f"{root}/_checkpoint")
-    return live.read_published(spark, f"{root}/counts", result.schema)
+    responses.follow_rejects(_responses_stream(spark, data_dir), root)
+    return responses.read_rejects(spark, root)
 
 
 STREAM_REJECT_COUNTS_SQL = f"""
@@ -87,9 +85,8 @@ SELECT reason, count(*) AS n FROM v WHERE reason IS NOT NULL GROUP BY reason
 def stream_ingest_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-run coverage kept current as responses (late ones included) land."""
     root = (out_dir or job_dir(spark, "ingest-coverage")).rstrip("/")
-    result = live.ingest_coverage(_responses_stream(spark, data_dir))
-    live.run_complete(result, live.publish_table(f"{root}/coverage"), f"{root}/_checkpoint")
-    return live.read_published(spark, f"{root}/coverage", result.schema)
+    responses.follow_coverage(_responses_stream(spark, data_dir), root)
+    return responses.read_coverage(spark, root)
 
 
 STREAM_INGEST_COVERAGE_SQL = INGEST_COVERAGE_SQL
@@ -98,11 +95,8 @@ STREAM_INGEST_COVERAGE_SQL = INGEST_COVERAGE_SQL
 def stream_stage_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten accepted responses into a JSON Lines staging folder as they land."""
     root = (out_dir or job_dir(spark, "stage-stream")).rstrip("/")
-    staged = live.staged_readings(_responses_stream(spark, data_dir),
-                                  read_table(spark, data_dir, "locations"))
-    writer = staged.writeStream.format("json").options(**JSON_OPTIONS).option("path", f"{root}/staging")
-    run_available(writer, f"{root}/_checkpoint")
-    return read_json_batch(spark, f"{root}/staging", STAGED)
+    responses.follow_readings(_responses_stream(spark, data_dir), read_table(spark, data_dir, "locations"), root)
+    return responses.read_readings(spark, root, STAGED)
 
 
 STREAM_STAGE_READINGS_SQL = f"WITH {VERDICT_CTE} {STAGED_SELECT_SQL}"

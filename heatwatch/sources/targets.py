@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from heatwatch.schemas import HISTORY, HISTORY_COLUMNS, SNAPSHOT, SNAPSHOT_COLUMNS
-from heatwatch.sources.staging import path_exists
+from heatwatch.sources.staging import JSON_OPTIONS, path_exists
 from heatwatch.sources.versions import publish, read_current
 
 
@@ -38,6 +38,22 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
     rows.select(*HISTORY_COLUMNS).write.mode("append").parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                         sort_by: list[str] | None = None) -> None:
+    """Write ``df`` by folders, replacing only those folders that it has rows for."""
+    # Rebalancing on the partition columns gives each folder few files; AQE
+    # still splits a partition that one hot run would make too large.
+    df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(*partition_by))
+    if fmt == "json":
+        writer.options(**JSON_OPTIONS).json(path)
+    else:
+        writer.parquet(path)
+
+
 def overwrite_snapshot(spark: SparkSession, rows: DataFrame, path: str) -> bool:
     """Replace the snapshot with ``rows``; an empty batch keeps the old snapshot.
 

@@ -24,8 +24,8 @@ from heatwatch.operators import validate as val
 from heatwatch.operators.clean import clean_compact, clean_full
 from heatwatch.operators.stage import stage_readings
 from heatwatch.schemas import FULL_COLUMNS, HISTORY
-from heatwatch.sources.staging import JSON_OPTIONS, path_exists
-from heatwatch.sources.targets import overwrite_snapshot
+from heatwatch.sources.staging import path_exists
+from heatwatch.sources.targets import overwrite_partitions, overwrite_snapshot
 from heatwatch.streaming.sources import run_available
 
 KEY = ["run_id", "location_id"]
@@ -48,21 +48,6 @@ class EtlTargets:
         self.checkpoint = f"{root}/_checkpoint"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                          sort_by: list[str] | None = None):
-    # Rebalancing on the partition columns gives each folder few files; AQE
-    # still splits a partition that one hot run would make too large.
-    df = df.hint("rebalance", *partition_by)
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by))
-    if fmt == "json":
-        writer.options(**JSON_OPTIONS).json(path)
-    else:
-        writer.parquet(path)
-
-
 def loaded_keys(history: DataFrame, low: int | None, high: int | None) -> DataFrame:
     """Keys of loaded rows from run ``low`` to run ``high``; opens only the folders of those runs."""
     folders = F.col("run_folder").between(F.floor(F.lit(low) / RUNS_PER_FOLDER), F.floor(F.lit(high) / RUNS_PER_FOLDER))
@@ -76,12 +61,12 @@ class EtlBatch:
         self.locations = locations
         self.targets = targets
 
-    def _not_loaded_before(self, staged: DataFrame, batch_id: int) -> DataFrame:
+    def _not_loaded_before(self, staged: DataFrame, classified: DataFrame, batch_id: int) -> DataFrame:
         spark = staged.sparkSession
         if not path_exists(spark, self.targets.history):
             return staged
         earlier = spark.read.parquet(self.targets.history).filter(F.col("batch_id") < batch_id)
-        low, high = staged.agg(F.min("run_id"), F.max("run_id")).first()
+        low, high = classified.agg(F.min("run_id"), F.max("run_id")).first()
         return staged.join(loaded_keys(earlier, low, high), KEY, "left_anti")
 
     def _refresh_snapshot(self, new_rows: DataFrame, batch_id: int) -> None:
@@ -95,31 +80,32 @@ class EtlBatch:
                 return
         # Only the newest run's raw rows are kept per run, so rebuilding the
         # snapshot reads one run, also when its responses span batches.
-        _overwrite_partitions(new_rows.filter(F.col("run_id") == newest), self.targets.snapshot_source,
-                              ["run_id", "batch_id"])
+        overwrite_partitions(new_rows.filter(F.col("run_id") == newest), self.targets.snapshot_source,
+                             ["run_id", "batch_id"])
         run_rows = spark.read.parquet(self.targets.snapshot_source).filter(F.col("run_id") == newest)
         if overwrite_snapshot(spark, clean_compact(run_rows), self.targets.snapshot):
             spark.createDataFrame([(int(newest),)], "run_id long").write.mode("overwrite").parquet(
                 self.targets.snapshot_run)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = val.classify(batch).persist()
+        # The text of a response isn't needed once it is parsed.
+        classified = val.classify(batch).drop("body").persist()
         try:
             rejects = (classified.filter(F.col("outcome") == val.REJECTED)
                        .select("run_id", "location_id", "fetched_at", "status", "reason", "message")
                        .dropDuplicates(KEY).withColumn("batch_id", F.lit(batch_id)))
-            _overwrite_partitions(rejects, self.targets.quarantine, ["batch_id"], sort_by=KEY)
+            overwrite_partitions(rejects, self.targets.quarantine, ["batch_id"], sort_by=KEY)
 
             accepted = classified.filter(F.col("outcome") == val.ACCEPTED)
-            staged = self._not_loaded_before(stage_readings(accepted, self.locations), batch_id)
+            staged = self._not_loaded_before(stage_readings(accepted, self.locations), classified, batch_id)
             staged = staged.withColumn("batch_id", F.lit(batch_id)).persist()
             try:
                 if staged.isEmpty():
                     return
-                _overwrite_partitions(staged, self.targets.staging, ["batch_id"], fmt="json", sort_by=KEY)
+                overwrite_partitions(staged, self.targets.staging, ["batch_id"], fmt="json", sort_by=KEY)
                 cleaned = clean_full(staged, keep=("run_id", "location_id", "batch_id"))
                 cleaned = cleaned.withColumn("run_folder", F.floor(F.col("run_id") / RUNS_PER_FOLDER))
-                _overwrite_partitions(cleaned, self.targets.history, ["batch_id", "run_folder"], sort_by=KEY)
+                overwrite_partitions(cleaned, self.targets.history, ["batch_id", "run_folder"], sort_by=KEY)
                 self._refresh_snapshot(staged, batch_id)
             finally:
                 staged.unpersist()

@@ -1,4 +1,4 @@
-"""Live views kept current as history rows or responses arrive.
+"""Live views kept current as history rows arrive.
 
 The latest view is a streaming aggregation: per province, the maximum of
 (timestamp, id, payload) — null timestamps compare lowest — so a late older
@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from heatwatch.functions import EXTREME_HEAT_THRESHOLD, nan_to_null
-from heatwatch.operators import validate as val
 from heatwatch.operators.dashboard import filter_locations
-from heatwatch.operators.stage import stage_readings
 from heatwatch.sources.staging import path_exists
 from heatwatch.streaming.sources import run_available
 
@@ -70,30 +68,3 @@ def live_heat_alerts(history_stream: DataFrame, target: str, checkpoint: str,
     """Keep ``target`` holding the current alert set of the (selected) latest view."""
     return run_complete(live_latest(history_stream), publish_alerts(target, threshold, names),
                         checkpoint, timeout)
-
-
-def reject_counts(responses_stream: DataFrame) -> DataFrame:
-    """Running count of distinct rejected responses per reason.
-
-    ``dropDuplicates`` keeps one state entry per rejected key, so a copy
-    landing in a later batch is not counted again.
-    """
-    rejected = (val.classify(responses_stream).filter(F.col("outcome") == val.REJECTED)
-                .select("run_id", "location_id", "reason").dropDuplicates(["run_id", "location_id"]))
-    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-
-
-def ingest_coverage(responses_stream: DataFrame) -> DataFrame:
-    """Per-run requested / collected / missing, updated as late responses land."""
-    flags = (val.classify(responses_stream)
-             .select("run_id", "location_id", (F.col("outcome") == val.ACCEPTED).cast("long").alias("ok"))
-             .dropDuplicates(["run_id", "location_id"]))
-    per_run = flags.groupBy("run_id").agg(F.count(F.lit(1)).alias("requested"),
-                                          F.sum("ok").alias("collected"))
-    return per_run.select("run_id", "requested", "collected",
-                          (F.col("requested") - F.col("collected")).alias("missing"))
-
-
-def staged_readings(responses_stream: DataFrame, locations: DataFrame) -> DataFrame:
-    """Accepted responses flattened as they land; copies in later batches add nothing."""
-    return stage_readings(val.accepted_rows(responses_stream), locations)

@@ -12,9 +12,9 @@ from heatwatch.operators.latest import latest_per_location
 from heatwatch.operators.stage import stage_readings
 from heatwatch.plans import streams
 from heatwatch.plans.tables import read_table
-from heatwatch.schemas import FULL_COLUMNS, HISTORY, RESPONSES
+from heatwatch.schemas import FULL_COLUMNS, HISTORY, RESPONSES, STAGED
 from heatwatch.sources.targets import read_snapshot
-from heatwatch.streaming import etl, live
+from heatwatch.streaming import etl, live, responses as taken
 from heatwatch.streaming.sources import stream_parquet
 from tests.compare import normalize
 
@@ -145,3 +145,61 @@ def test_history_lookup_opens_only_folders_of_its_runs(spark):
     assert len(keys.inputFiles()) >= 1
     assert {r[0] for r in keys.selectExpr("input_file_name()").distinct().collect()} <= set(
         spark.read.parquet(folder).filter("run_folder = 2").inputFiles())
+
+
+def _response(run, place, status, temperature=30.0):
+    """A response made up for the test."""
+    body = ('{"coord":{"lat":1.0,"lon":2.0},"main":{"temp":%s,"feels_like":31,"temp_min":29,"temp_max":33,"humidity":70,'
+            '"pressure":1009},"weather":[{"main":"Clouds","description":"few clouds"}],"wind":{"speed":2},"clouds":{"all":20}}' % temperature)
+    return {"run_id": run, "location_id": place, "status": status, "body": body if status == 200 else '{"message":"no"}'}
+
+
+def test_responses_count_once_whatever_the_batches(spark, monkeypatch):
+    monkeypatch.setattr(taken, "RUNS_PER_FOLDER", 2)
+    first = [_response(1, 1, 200), _response(1, 2, 500), _response(1, 2, 500), _response(None, 1, 500), _response(5, 1, 200)]
+    # Copies of both kinds, a reject that is made good, a late response of an old run and one of an unlisted place.
+    second = [_response(1, 1, 200, 99.0), _response(1, 2, 200), _response(1, 3, None), _response(None, 1, 500), _response(1, 9, 200)]
+    nullable = "run_id long, location_id long, status int, body string, error string, fetched_at timestamp_ntz"
+    batches = [spark.createDataFrame(rows, nullable) for rows in (first, second)]
+    locations = spark.createDataFrame([(i, f"place {i}", "XX", 1.0, 2.0) for i in (1, 2, 3)],
+                                      "location_id long, name string, country string, lat double, lon double")
+    root = tempfile.mkdtemp(prefix="taken-responses-")
+    shares = {"rejects": (taken.new_rejects, "parquet"), "coverage": (taken.new_coverage, "parquet"),
+              "readings": (taken.new_readings(locations), "json")}
+
+    def results():
+        readings = taken.read_readings(spark, f"{root}/readings", STAGED).collect()
+        return (sorted(map(tuple, taken.read_rejects(spark, f"{root}/rejects").collect())),
+                sorted(map(tuple, taken.read_coverage(spark, f"{root}/coverage").collect()), key=str),
+                sorted((r.run_id, r.location_id, r.temperature) for r in readings))
+
+    want = ([("http_error", 2), ("transport_error", 1)], [(1, 4, 3, 1), (5, 1, 1, 0), (None, 1, 0, 1)],
+            [(1, 1, 30.0), (1, 2, 30.0), (5, 1, 30.0)])
+    # The last batch runs again, as it does after a failure.
+    for batch_id in (0, 1, 1):
+        for name, (share, fmt) in shares.items():
+            taken.add_responses(f"{root}/{name}", share, fmt)(batches[batch_id], batch_id)
+        if batch_id:
+            assert results() == want
+
+
+def test_response_streams_keep_no_state_and_resume(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = read_table(spark, data_dir, "responses")
+    root = tempfile.mkdtemp(prefix="coverage-stream-")
+    first, second = rows.randomSplit([0.5, 0.5], seed=5)
+    for part in (first, second.unionByName(first.limit(30))):
+        part.repartition(2).write.mode("append").parquet(f"{root}/landing")
+        taken.follow_coverage(stream_parquet(spark, f"{root}/landing", RESPONSES, max_files_per_trigger=1), f"{root}/out")
+    assert normalize(taken.read_coverage(spark, f"{root}/out").collect()) == normalize(val.ingest_coverage(rows).collect())
+    assert not os.path.exists(f"{root}/out/_checkpoint/state")
+
+
+def test_response_lookup_opens_only_folders_of_its_runs(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="response-folders-"), "responses")
+    rows = spark.range(1000).selectExpr("id AS run_id", "1L AS location_id", "true AS requested", "true AS collected",
+                                        "string(null) AS reason", "floor(id / 100) AS run_folder", "id % 2 AS batch_id")
+    rows.write.partitionBy("run_folder", "batch_id").parquet(path)
+    found = taken._known(spark, path, 1, 2, 3)
+    assert {r.run_folder for r in found.select("run_folder").distinct().collect()} == {2, 3}
+    assert "PartitionFilters: [isnotnull(run_folder" in found._jdf.queryExecution().toString()
