@@ -44,11 +44,12 @@ def replay_state(run_ids: DataFrame, staged: DataFrame) -> DataFrame:
     non-empty batch so far; provinces: distinct stripped names so far;
     newest: latest reading time so far.
     """
-    batch = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("size"),
-                                         F.max("timestamp").alias("run_newest"))
-    first_seen = (staged.groupBy(strip_whitespace("province").alias("name"))
-                  .agg(F.min("run_id").alias("run_id"))
-                  .groupBy("run_id").agg(F.count(F.lit(1)).alias("new_names")))
+    per_name = staged.where("run_id IS NOT NULL").groupBy("run_id", strip_whitespace("province").alias("name")).agg(
+        F.count(F.lit(1)).alias("size"), F.max("timestamp").alias("run_newest"))
+    batch = per_name.groupBy("run_id").agg(F.sum("size").alias("size"), F.max("run_newest").alias("run_newest"))
+    # Both groupings use the same columns, so Spark reads and parses the responses once for the two.
+    first_seen = (per_name.groupBy("name").agg(F.min(F.struct("run_id", "size", "run_newest")).alias("first"))
+                  .groupBy("first.run_id").agg(F.count(F.lit(1)).alias("new_names")))
     per_run = (run_ids.distinct().join(batch, "run_id", "left").join(first_seen, "run_id", "left")
                .fillna(0, ["size", "new_names"]))
     last_batch = F.when(F.col("size") > 0, F.struct(F.col("run_id").alias("r"), F.col("size").alias("s")))

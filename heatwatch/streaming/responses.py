@@ -50,16 +50,17 @@ def news(landed: DataFrame, known: DataFrame) -> DataFrame:
     ).where("requested OR collected OR reason IS NOT NULL")
 
 
-def add_responses(root: str, share: Callable[[DataFrame, DataFrame], DataFrame], fmt: str = "parquet"):
+def add_responses(root: str, share: Callable[[DataFrame, DataFrame], DataFrame], fmt: str = "parquet",
+                  columns: tuple[str, ...] = ()):
     """``foreachBatch`` handler that stores the batch's news and adds its share to ``<root>/result``.
 
-    ``share`` gets the classified responses of the batch and its news, and returns rows.
+    ``share`` gets the verdicts of the batch and its news, and returns rows. It may ask for more ``columns`` of
+    the classified responses; they are held while the batch runs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = F.coalesce(F.floor(F.col("run_id") / RUNS_PER_FOLDER), F.lit(NO_RUN))
-        # The text of a response isn't needed once it is parsed.
-        landed = val.classify(batch).drop("body").persist()
+        landed = val.classify(batch).select(*KEY, "outcome", "reason", *columns).persist()
         try:
             low, high = landed.agg(F.min(folder), F.max(folder)).first()
             if low is None:
@@ -116,6 +117,9 @@ def read_coverage(spark: SparkSession, root: str) -> DataFrame:
     return per_run.withColumn("missing", F.col("requested") - F.col("collected"))
 
 
+READING_COLUMNS = ("fetched_at", val.PAYLOAD_COL)
+
+
 def new_readings(locations: DataFrame):
     """The staged readings of responses that weren't accepted before."""
     def share(landed: DataFrame, found: DataFrame) -> DataFrame:
@@ -129,7 +133,7 @@ def new_readings(locations: DataFrame):
 def follow_readings(stream: DataFrame, locations: DataFrame, root: str, timeout: float | None = None):
     """Flatten accepted responses of listed places into JSON Lines files under ``<root>/result`` as they land."""
     listed = stream.join(locations.select("location_id"), "location_id", "left_semi")
-    return _follow(listed, root, add_responses(root, new_readings(locations), "json"), timeout)
+    return _follow(listed, root, add_responses(root, new_readings(locations), "json", READING_COLUMNS), timeout)
 
 
 def read_readings(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

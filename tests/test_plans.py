@@ -4,10 +4,11 @@ import contextlib
 import io
 import os
 
-from heatwatch.operators import validate as val
+from heatwatch.operators import loads as load_ops, validate as val
 from heatwatch.operators.latest import latest_per_location
+from heatwatch.operators.ordered import running_aggregates
 from heatwatch.operators.stage import stage_readings
-from heatwatch.plans import dashboard, audits
+from heatwatch.plans import audits, dashboard, loads
 from heatwatch.plans.tables import read_table
 
 
@@ -49,3 +50,16 @@ def test_no_single_partition_exchange_over_history(spark, data_root):
     plan = _plan(df)
     assert "_slice" in plan
     assert "SinglePartition" not in plan
+
+
+def test_replay_parses_each_response_once(spark, data_root, monkeypatch):
+    plans = []
+
+    def keep_plan(per_run, *args, **kwargs):
+        per_run.collect()
+        plans.append(per_run._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return running_aggregates(per_run, *args, **kwargs)
+
+    monkeypatch.setattr(load_ops, "running_aggregates", keep_plan)
+    loads.replay_run_loads(spark, os.path.join(data_root, "sf0.001"))
+    assert plans[0].count("from_json") == 1

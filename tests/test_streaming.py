@@ -164,8 +164,8 @@ def test_responses_count_once_whatever_the_batches(spark, monkeypatch):
     locations = spark.createDataFrame([(i, f"place {i}", "XX", 1.0, 2.0) for i in (1, 2, 3)],
                                       "location_id long, name string, country string, lat double, lon double")
     root = tempfile.mkdtemp(prefix="taken-responses-")
-    shares = {"rejects": (taken.new_rejects, "parquet"), "coverage": (taken.new_coverage, "parquet"),
-              "readings": (taken.new_readings(locations), "json")}
+    shares = {"rejects": (taken.new_rejects,), "coverage": (taken.new_coverage,),
+              "readings": (taken.new_readings(locations), "json", taken.READING_COLUMNS)}
 
     def results():
         readings = taken.read_readings(spark, f"{root}/readings", STAGED).collect()
@@ -177,8 +177,8 @@ def test_responses_count_once_whatever_the_batches(spark, monkeypatch):
             [(1, 1, 30.0), (1, 2, 30.0), (5, 1, 30.0)])
     # The last batch runs again, as it does after a failure.
     for batch_id in (0, 1, 1):
-        for name, (share, fmt) in shares.items():
-            taken.add_responses(f"{root}/{name}", share, fmt)(batches[batch_id], batch_id)
+        for name, share in shares.items():
+            taken.add_responses(f"{root}/{name}", *share)(batches[batch_id], batch_id)
         if batch_id:
             assert results() == want
 
