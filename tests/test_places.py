@@ -9,7 +9,9 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from heatwatch.operators import weather_map
 from heatwatch.operators.components import smallest_reachable
 from heatwatch.operators.heat_regions import regional_heat_waves
 from heatwatch.operators.hourly import hourly_temperatures
@@ -60,6 +62,24 @@ def test_nearest_places_across_cells_poles_and_the_date_line(spark):
         assert row.temperature == (pytest.approx(sum(temperatures[run, q] for _, q in near) / len(near)) if near else None)
 
 
+def test_distances_are_not_measured_again_in_every_run(spark, monkeypatch):
+    """Made-up places in one city, a fifth of which stay silent in each run."""
+    rng, runs, n = random.Random(6), 40, 150
+    locations = spark.createDataFrame([(p, "name", 48 + rng.gauss(0, 0.1), 11 + rng.gauss(0, 0.1), "XX") for p in range(n)], LOCATIONS)
+    rows = [_response(run, p, 20.0) for run in range(runs) for p in range(n) if rng.random() < 0.8]
+    measured, distance_m = spark.sparkContext.accumulator(0), weather_map.distance_m
+
+    @F.udf("long")
+    def counted(metres):
+        measured.add(1)
+        return metres
+
+    monkeypatch.setattr(weather_map, "distance_m", lambda *ends: counted(distance_m(*ends)))
+    got = complete_weather_map(spark.createDataFrame(rows, RESPONSES), locations).collect()
+    assert len(got) == runs * n and all(r.measured or len(r.neighbours) == 3 for r in got)
+    assert 0 < measured.value <= 2 * n * n
+
+
 def test_missed_hours_lie_on_a_straight_line(spark):
     rows = [("A", AT.replace(hour=10, minute=5), 29.0), ("A", AT.replace(hour=10, minute=50), 31.0), ("A", AT.replace(hour=13), 33.0),
             ("A", AT.replace(hour=20), float("nan")), ("A", None, 1.0), (None, AT, 1.0), ("B", AT, None), ("C", dt.datetime(1969, 12, 31, 23, 59), 5.0)]
